@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 from pixelstats.functions.colour import QUANTISE_MASK
 from pixelstats.jvm import DECODE_FUNCTION
 from pixelstats.session import prepare
+from pixelstats.sources.corpus import rebalance_images
 
 EXACT_MASK = 0xFFFFFF
 
@@ -195,7 +196,8 @@ def decoded_pixels(corpus: DataFrame) -> DataFrame:
     """Decode ``content`` in the JVM: image_path, data (RGB bytes), layout, width, height, format, reason."""
     prepare(corpus.sparkSession)
     d = F.expr(f"{DECODE_FUNCTION}(content)")
-    return corpus.select("image_path", d.alias("d")).select(
+    files = rebalance_images(corpus.select("image_path", "content"))
+    return files.select("image_path", d.alias("d")).select(
         "image_path",
         F.col("d.rgb").alias("data"),
         F.lit(LAYOUT_RGB).alias("layout"),
@@ -257,3 +259,65 @@ def pixel_rows(pixels: DataFrame) -> DataFrame:
     return pixels.select("image_path", "data", "layout", "width").mapInArrow(
         pixel_rows_batches, PIXEL_SCHEMA
     )
+
+
+IMAGE_STATS_SCHEMA = StructType(
+    [
+        StructField("image_path", StringType(), False),
+        StructField("width", IntegerType(), False),
+        StructField("height", IntegerType(), False),
+        StructField("pixel_count", LongType(), False),
+        StructField("r_sum", LongType(), False),
+        StructField("g_sum", LongType(), False),
+        StructField("b_sum", LongType(), False),
+        StructField("exact_colours", LongType(), False),
+        StructField("quantised_colours", LongType(), False),
+        StructField("greyscale", StringType(), False),
+        StructField("grey_shades", LongType(), True),
+    ]
+)
+
+
+def image_stats_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """mapInArrow kernel: per-image channel sums, distinct colours and greyness in one pass."""
+    kinds = {"image_path": pa.string(), "greyscale": pa.string(), "width": pa.int32(),
+             "height": pa.int32()}
+    schema = pa.schema([pa.field(f.name, kinds.get(f.name, pa.int64()), f.nullable)
+                        for f in IMAGE_STATS_SCHEMA.fields])
+    for batch in batches:
+        paths = batch.column("image_path").to_pylist()
+        datas = batch.column("data")
+        layouts = batch.column("layout").to_pylist()
+        reasons = batch.column("reason").to_pylist()
+        widths = batch.column("width").to_pylist()
+        heights = batch.column("height").to_pylist()
+        rows = {f.name: [] for f in IMAGE_STATS_SCHEMA.fields}
+        for i, path in enumerate(paths):
+            if reasons[i] is not None or datas[i].as_buffer() is None:
+                continue
+            px = rgb_channels(datas[i].as_buffer(), layouts[i])
+            sums = px.sum(axis=0, dtype=np.int64)
+            packed = packed_colours(datas[i].as_buffer(), layouts[i])
+            exact = np.unique(packed)
+            quantised = np.unique(exact & np.uint32(QUANTISE_MASK))
+            grey = bool(np.all((px[:, 0] == px[:, 1]) & (px[:, 1] == px[:, 2])))
+            rows["image_path"].append(path)
+            rows["width"].append(widths[i])
+            rows["height"].append(heights[i])
+            rows["pixel_count"].append(int(px.shape[0]))
+            rows["r_sum"].append(int(sums[0]))
+            rows["g_sum"].append(int(sums[1]))
+            rows["b_sum"].append(int(sums[2]))
+            rows["exact_colours"].append(int(len(exact)))
+            rows["quantised_colours"].append(int(len(quantised)))
+            rows["greyscale"].append("true" if grey else "false")
+            rows["grey_shades"].append(int(len(exact)) if grey else None)
+        yield pa.RecordBatch.from_pydict(rows, schema=schema)
+
+
+def image_stats(pixels: DataFrame) -> DataFrame:
+    """Per readable image: pixel_count, r/g/b sums, exact and quantised colour counts, greyness."""
+    stats = pixels.select("image_path", "data", "layout", "reason", "width", "height").mapInArrow(
+        image_stats_batches, IMAGE_STATS_SCHEMA
+    )
+    return stats.withColumn("greyscale", F.col("greyscale") == F.lit("true"))

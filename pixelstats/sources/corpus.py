@@ -91,3 +91,17 @@ def scan_image_folder(
     return raw.select(
         plain.alias("path"), "modification_time", "length", "content"
     ).where(~file_name("path").startswith("."))
+
+
+def rebalance_images(corpus: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread files over at least ``min_partitions`` tasks before decoding.
+
+    Decoding expands each file many times over, so a scan that yields fewer partitions than the
+    cluster has cores leaves cores idle (a small table is often one Parquet row group). Only then
+    is the corpus round-robin repartitioned; a large scan, already split by row groups, is left
+    as it is so its bytes are never shuffled. Defaults to the context's default parallelism.
+    """
+    target = min_partitions or corpus.sparkSession.sparkContext.defaultParallelism
+    if corpus.rdd.getNumPartitions() >= target:
+        return corpus
+    return corpus.repartition(target)
