@@ -161,7 +161,11 @@ def daily_collection_activity(events: DataFrame) -> DataFrame:
 
 def changes_per_hour(events: DataFrame) -> DataFrame:
     """Distinct events and paths per one-hour event-time window and action."""
-    ev = first_copies(events)
+    return changes_per_hour_of(first_copies(events))
+
+
+def changes_per_hour_of(ev: DataFrame) -> DataFrame:
+    """:func:`changes_per_hour` over events already reduced to one row each."""
     return (
         ev.groupBy(F.window("event_time", "1 hour").alias("w"), "action")
         .agg(
