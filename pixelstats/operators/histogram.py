@@ -61,7 +61,7 @@ PIXEL_SCHEMA = StructType(
     ]
 )
 
-_FLUSH_ROWS = 1 << 16
+_FLUSH_ROWS = 1 << 17
 
 
 def rgb_channels(data: bytes, layout: int) -> np.ndarray:
@@ -101,63 +101,62 @@ def count_colours(data: bytes, layout: int, mask: int) -> tuple[np.ndarray, np.n
     return colours.astype(np.int32), counts.astype(np.int64)
 
 
-class _Builder:
-    """Accumulates output columns and cuts them into record batches."""
-
-    def __init__(self, schema: pa.Schema):
-        self.schema = schema
-        self.parts: list[list] = [[] for _ in schema]
-        self.rows = 0
-
-    def add(self, *columns) -> None:
-        n = len(columns[0]) if isinstance(columns[0], np.ndarray | list) else 1
-        for part, col in zip(self.parts, columns):
-            part.append(col)
-        self.rows += n
-
-    def flush(self) -> pa.RecordBatch:
-        arrays = []
-        for field, part in zip(self.schema, self.parts):
-            chunks = [pa.array(c if isinstance(c, np.ndarray | list) else [c], type=field.type)
-                      for c in part]
-            arrays.append(pa.concat_arrays(chunks) if chunks else pa.array([], type=field.type))
-        self.parts = [[] for _ in self.schema]
-        self.rows = 0
-        return pa.RecordBatch.from_arrays(arrays, schema=self.schema)
-
-
-def histogram_batches(mask: int):
-    """mapInArrow kernel: (image_path, data, layout, reason) batches -> histogram batches."""
-    schema = pa.schema(
-        [
-            pa.field("image_path", pa.string(), False),
-            pa.field("colour", pa.int32()),
-            pa.field("pixel_count", pa.int64(), False),
-            pa.field("image_pixels", pa.int64(), False),
-            pa.field("reason", pa.string()),
-        ]
-    )
+def histogram_batches(mask: int, carry: tuple[str, ...] = ()):
+    """mapInArrow kernel: (image_path, data, layout, reason, *carry) -> histogram batches.
+
+    ``carry`` names per-image columns copied onto every output row of the image (taken from the
+    input batch by index, so their types pass through unchanged).
+    """
 
     def kernel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = _Builder(schema)
         for batch in batches:
-            paths = batch.column("image_path").to_pylist()
+            paths = batch.column("image_path")
             datas = batch.column("data")
             layouts = batch.column("layout").to_pylist()
             reasons = batch.column("reason").to_pylist()
-            for i, path in enumerate(paths):
+            parts = {"idx": [], "colour": [], "count": [], "total": [], "reason": []}
+            rows = 0
+
+            def emit():
+                idx = pa.array(np.concatenate(parts["idx"]).astype(np.int64))
+                arrays = [
+                    paths.take(idx),
+                    pa.array(np.concatenate(parts["colour"]), pa.int32(),
+                             mask=np.concatenate(parts["reason_mask"])),
+                    pa.array(np.concatenate(parts["count"]), pa.int64()),
+                    pa.array(np.concatenate(parts["total"]), pa.int64()),
+                    pa.array([r for chunk in parts["reason"] for r in chunk], pa.string()),
+                ] + [batch.column(c).take(idx) for c in carry]
+                names = ["image_path", "colour", "pixel_count", "image_pixels", "reason", *carry]
+                return pa.RecordBatch.from_arrays(arrays, names=names)
+
+            parts["reason_mask"] = []
+            for i in range(batch.num_rows):
                 data = datas[i].as_buffer()
                 if data is None or reasons[i] is not None:
-                    out.add([path], [None], [0], [0], [reasons[i] or "no pixels"])
+                    parts["idx"].append(np.array([i]))
+                    parts["colour"].append(np.zeros(1, np.int32))
+                    parts["reason_mask"].append(np.ones(1, bool))
+                    parts["count"].append(np.zeros(1, np.int64))
+                    parts["total"].append(np.zeros(1, np.int64))
+                    parts["reason"].append([reasons[i] or "no pixels"])
+                    rows += 1
                 else:
                     colours, counts = count_colours(data, layouts[i], mask)
                     n = len(colours)
-                    total = int(counts.sum())
-                    out.add([path] * n, colours, counts, np.full(n, total, np.int64), [None] * n)
-                if out.rows >= _FLUSH_ROWS:
-                    yield out.flush()
-        if out.rows:
-            yield out.flush()
+                    parts["idx"].append(np.full(n, i))
+                    parts["colour"].append(colours)
+                    parts["reason_mask"].append(np.zeros(n, bool))
+                    parts["count"].append(counts)
+                    parts["total"].append(np.full(n, int(counts.sum()), np.int64))
+                    parts["reason"].append([None] * n)
+                    rows += n
+                if rows >= _FLUSH_ROWS:
+                    yield emit()
+                    parts = {k: [] for k in parts}
+                    rows = 0
+            if rows:
+                yield emit()
 
     return kernel
 
@@ -192,12 +191,14 @@ def pixel_rows_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 )
 
 
-def decoded_pixels(corpus: DataFrame) -> DataFrame:
-    """Decode ``content`` in the JVM: image_path, data (RGB bytes), layout, width, height, format, reason."""
+def decoded_pixels(corpus: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Decode ``content`` in the JVM: image_path, data (RGB bytes), layout, width, height,
+    format, reason, and the ``carry`` columns unchanged."""
     prepare(corpus.sparkSession)
     d = F.expr(f"{DECODE_FUNCTION}(content)")
-    files = rebalance_images(corpus.select("image_path", "content"))
-    return files.select("image_path", d.alias("d")).select(
+    files = rebalance_images(corpus.select("image_path", "content", *carry))
+    return files.select("image_path", d.alias("d"), *carry).select(
+        *carry,
         "image_path",
         F.col("d.rgb").alias("data"),
         F.lit(LAYOUT_RGB).alias("layout"),
@@ -236,17 +237,25 @@ def raster_pixels(rasters: DataFrame) -> DataFrame:
     )
 
 
-def histogram_of(pixels: DataFrame, quantise: bool = True) -> DataFrame:
-    """Histogram rows (see module doc) of a :func:`decoded_pixels`-shaped DataFrame."""
+def histogram_of(
+    pixels: DataFrame, quantise: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Histogram rows (see module doc) of a :func:`decoded_pixels`-shaped DataFrame.
+
+    ``carry`` lists per-image columns of ``pixels`` to repeat on every histogram row.
+    """
     mask = QUANTISE_MASK if quantise else EXACT_MASK
-    return pixels.select("image_path", "data", "layout", "reason").mapInArrow(
-        histogram_batches(mask), HISTOGRAM_SCHEMA
+    schema = StructType(HISTOGRAM_SCHEMA.fields + [pixels.schema[c] for c in carry])
+    return pixels.select("image_path", "data", "layout", "reason", *carry).mapInArrow(
+        histogram_batches(mask, tuple(carry)), schema
     )
 
 
-def colour_histogram(corpus: DataFrame, quantise: bool = True) -> DataFrame:
-    """Histogram rows of a corpus (``image_path``, ``content``), rejected files included."""
-    return histogram_of(decoded_pixels(corpus), quantise)
+def colour_histogram(
+    corpus: DataFrame, quantise: bool = True, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Histogram rows of a corpus (``image_path``, ``content``, ``*carry``), rejects included."""
+    return histogram_of(decoded_pixels(corpus, carry), quantise, carry)
 
 
 def readable(histogram: DataFrame) -> DataFrame:
