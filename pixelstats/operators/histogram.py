@@ -244,6 +244,7 @@ def histogram_of(
 
     ``carry`` lists per-image columns of ``pixels`` to repeat on every histogram row.
     """
+    prepare(pixels.sparkSession)
     mask = QUANTISE_MASK if quantise else EXACT_MASK
     schema = StructType(HISTOGRAM_SCHEMA.fields + [pixels.schema[c] for c in carry])
     return pixels.select("image_path", "data", "layout", "reason", *carry).mapInArrow(
@@ -265,6 +266,7 @@ def readable(histogram: DataFrame) -> DataFrame:
 
 def pixel_rows(pixels: DataFrame) -> DataFrame:
     """One row per pixel: image_path, x, y, r, g, b."""
+    prepare(pixels.sparkSession)
     return pixels.select("image_path", "data", "layout", "width").mapInArrow(
         pixel_rows_batches, PIXEL_SCHEMA
     )
@@ -326,6 +328,7 @@ def image_stats_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 
 def image_stats(pixels: DataFrame) -> DataFrame:
     """Per readable image: pixel_count, r/g/b sums, exact and quantised colour counts, greyness."""
+    prepare(pixels.sparkSession)
     stats = pixels.select("image_path", "data", "layout", "reason", "width", "height").mapInArrow(
         image_stats_batches, IMAGE_STATS_SCHEMA
     )

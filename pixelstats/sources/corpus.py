@@ -89,7 +89,10 @@ def scan_image_folder(
     )
     plain = F.regexp_replace("path", r"^file:(//)?", "")
     return raw.select(
-        plain.alias("path"), "modification_time", "length", "content"
+        plain.alias("path"),
+        F.col("modificationTime").alias("modification_time"),
+        "length",
+        "content",
     ).where(~file_name("path").startswith("."))
 
 
