@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelstats.operators import coverage as cov
 from pixelstats.operators import events as ev
 from pixelstats.session import new_scratch_folder
 from pixelstats.sources.tables import FILE_EVENTS, table_path
@@ -80,3 +81,108 @@ SELECT event_id, path, lower(action) AS action, event_time, size_bytes, received
       AND (size_bytes IS NULL OR size_bytes >= 0)
 ) WHERE rn = 1
 """
+
+
+def _incremental(spark: SparkSession, tables_dir: str, output: str | None, checkpoint: str | None):
+    from pixelstats.sources.tables import read_table
+    from pixelstats.streaming.colours import run_incremental_analysis
+
+    out, ckpt = _folders(spark, output, checkpoint, "incremental")
+    listing = read_table(spark, tables_dir, "image_files")
+    run_incremental_analysis(spark, table_path(tables_dir, FILE_EVENTS), listing, out, ckpt)
+    return out
+
+
+def incremental_colour_analysis(
+    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Coverage of the live corpus kept current under file changes; the final coverage table."""
+    from pixelstats.streaming.colours import current_global
+
+    return current_global(spark, _incremental(spark, tables_dir, output, checkpoint))
+
+
+def stream_detailed_colours_upsert(
+    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """detailed_colours of the live corpus, maintained by per-batch upserts keyed by path."""
+    from pixelstats.functions.colour import hex_colour, rgb_label
+    from pixelstats.streaming.colours import current_detailed
+
+    rows = current_detailed(spark, _incremental(spark, tables_dir, output, checkpoint))
+    return rows.select(
+        "image_path", hex_colour("colour").alias("hex_colour"), rgb_label("colour").alias("rgb"),
+        "pixel_count",
+    )
+
+
+def stream_corpus_coverage_by_hour(
+    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Hour by hour, the live corpus's pixels and the coverage of its final top colour.
+
+    From the deduplicated event stream each path's changes of liveness (a path becomes live
+    with its first non-delete event and dead with a delete) are signed +1/-1 at their hour. The
+    path's pixel total and its pixels of the top colour, from one histogram pass over the
+    listing, turn these into per-hour deltas whose running sums give the series. Only hours in
+    which some path changed liveness get a row.
+    """
+    from pyspark.sql import Window
+
+    from pixelstats.functions.colour import hex_colour
+    from pixelstats.operators.histogram import colour_histogram
+    from pixelstats.sources.corpus import corpus_files
+    from pixelstats.sources.tables import read_table
+
+    events = deduplicated_events(spark, tables_dir, output, checkpoint)
+    order = Window.partitionBy("path").orderBy("event_time", "first_received_at", "event_id")
+    live_after = F.col("action") != "deleted"
+    steps = events.select(
+        "path", "event_time", live_after.alias("live"),
+        F.coalesce(F.lag(live_after).over(order), F.lit(False)).alias("was_live"),
+    ).where(F.col("live") != F.col("was_live")).select(
+        "path",
+        F.date_trunc("hour", "event_time").alias("hour_start"),
+        F.when(F.col("live"), 1).otherwise(-1).alias("sign"),
+    )
+    final_live = ev.live_files(ev.path_states(events)).select("path")
+    files = corpus_files(read_table(spark, tables_dir, "image_files"))
+    hist = colour_histogram(files.select("image_path", "content")).where(
+        F.col("colour").isNotNull()
+    ).persist()
+    try:
+        counts = hist.join(final_live.withColumnRenamed("path", "image_path"), "image_path")
+        top = cov.top_colours(cov.colour_coverage(counts), 1).select("hex_colour").first()
+        top_hex = top[0] if top else None
+        per_path = hist.groupBy(F.col("image_path").alias("path")).agg(
+            F.sum("pixel_count").alias("pixels"),
+            F.sum(F.when(hex_colour("colour") == F.lit(top_hex), F.col("pixel_count"))
+                  .otherwise(0)).alias("top_pixels"),
+        )
+        deltas = steps.join(per_path, "path").groupBy("hour_start").agg(
+            F.sum(F.col("sign") * F.col("pixels")).alias("d_pixels"),
+            F.sum(F.col("sign") * F.col("top_pixels")).alias("d_top"),
+        )
+        running = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
+        series = deltas.select(
+            "hour_start",
+            F.sum("d_pixels").over(running).alias("live_pixels"),
+            F.sum("d_top").over(running).alias("top_colour_pixels"),
+        ).select(
+            "hour_start",
+            "live_pixels",
+            F.lit(top_hex).alias("top_colour"),
+            "top_colour_pixels",
+            (F.try_divide(F.col("top_colour_pixels").cast("double"), F.col("live_pixels"))
+             * 100.0).alias("coverage_percentage"),
+        )
+        return _materialise(spark, series, output)
+    finally:
+        hist.unpersist()
+
+
+def _materialise(spark: SparkSession, df: DataFrame, output: str | None) -> DataFrame:
+    """Write a result under the job's output folder and return it as read back."""
+    out = f"{(output or new_scratch_folder(spark, 'series')).rstrip('/')}/result"
+    df.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
