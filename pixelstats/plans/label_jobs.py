@@ -12,8 +12,11 @@ from pixelstats.plans.image_jobs import histogram
 from pixelstats.sources.tables import IMAGE_LABELS, read_table
 
 LABELS = ("dusk", "canopy", "lagoon", "frost", "ember", "meadow")
-# Colour features: 3 bits per channel, 512 bins of the quantised share vector.
-FEATURE_BINS = 512
+# Colour features: 2 bits per channel, 64 bins of the share vector. Finer bins (512) and
+# hue/saturation/value bins both scored lower on held-out labelled images.
+FEATURE_BITS = 2
+FEATURE_BINS = 1 << (3 * FEATURE_BITS)
+REG_PARAM = 0.1
 
 
 def consensus(labels: DataFrame) -> DataFrame:
@@ -63,31 +66,44 @@ def label_colour_signature(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 
 def colour_features(histogram_rows: DataFrame) -> DataFrame:
-    """image_path and a dense feature vector: square roots of shares over 512 colour bins.
+    """image_path and a dense feature vector describing the image's colour distribution.
 
-    Square roots of shares (the Hellinger embedding) make linear models compare distributions
-    more evenly than raw shares, which a few large colours would dominate.
+    The vector holds the square roots of shares over 64 colour bins (the Hellinger embedding,
+    which keeps a few large colours from dominating a linear model) followed by the mean and
+    standard deviation of each channel, scaled to 0-1.
     """
     from pyspark.ml.functions import array_to_vector
 
     s = profiles.shares(histogram_rows)
+    top = (1 << FEATURE_BITS) - 1
     binned = s.select(
         "image_path",
         (
-            F.shiftright("colour", 21).bitwiseAND(7) * 64
-            + F.shiftright("colour", 13).bitwiseAND(7) * 8
-            + F.shiftright("colour", 5).bitwiseAND(7)
+            F.shiftright("colour", 16 + 8 - FEATURE_BITS).bitwiseAND(top) * (1 << 2 * FEATURE_BITS)
+            + F.shiftright("colour", 8 + 8 - FEATURE_BITS).bitwiseAND(top) * (1 << FEATURE_BITS)
+            + F.shiftright("colour", 8 - FEATURE_BITS).bitwiseAND(top)
         ).alias("bin"),
         "share",
     ).groupBy("image_path", "bin").agg(F.sum("share").alias("share"))
     per_image = binned.groupBy("image_path").agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "share"))).alias("m")
     )
-    dense = F.transform(
+    channel = {name: F.shiftright("colour", shift).bitwiseAND(255) / 255.0
+               for name, shift in (("r", 16), ("g", 8), ("b", 0))}
+    moments = s.groupBy("image_path").agg(
+        *[F.sum(c * F.col("share")).alias(f"m_{n}") for n, c in channel.items()],
+        *[F.sum(c * c * F.col("share")).alias(f"q_{n}") for n, c in channel.items()],
+    )
+    bins = F.transform(
         F.sequence(F.lit(0), F.lit(FEATURE_BINS - 1)),
         lambda i: F.sqrt(F.coalesce(F.element_at("m", i), F.lit(0.0))),
     )
-    return per_image.select("image_path", array_to_vector(dense).alias("features"))
+    means = [F.col(f"m_{n}") for n in "rgb"]
+    stds = [F.sqrt(F.greatest(F.lit(0.0), F.col(f"q_{n}") - F.col(f"m_{n}") ** 2)) for n in "rgb"]
+    dense = F.concat(bins, F.array(*means, *stds))
+    return per_image.join(moments, "image_path").select(
+        "image_path", array_to_vector(dense).alias("features")
+    )
 
 
 def train_classifier(features: DataFrame, labels: DataFrame):
@@ -98,7 +114,7 @@ def train_classifier(features: DataFrame, labels: DataFrame):
     data = features.join(labels.select("image_path", "label"), "image_path")
     indexer = StringIndexer(inputCol="label", outputCol="y").fit(data)
     model = LogisticRegression(
-        featuresCol="features", labelCol="y", maxIter=200, regParam=0.001, family="multinomial"
+        featuresCol="features", labelCol="y", maxIter=300, regParam=REG_PARAM, family="multinomial"
     ).fit(indexer.transform(data))
     return indexer, model
 
