@@ -183,3 +183,17 @@ def write_detailed_colours(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
     return _written(spark, tables_dir, output_path, "detailed_colours")
+
+
+# Reference SQL (DuckDB dialect) for the listing-level jobs, which need no decoding.
+CORPUS_FILES_SQL = """
+SELECT * FROM image_files
+WHERE regexp_full_match(regexp_extract(path, '[^/]*$'), '[^.].*\\.(jpg|png|jpeg|gif|bmp)')
+"""
+
+DISCOVER_IMAGES_SQL = f"SELECT path AS image_path FROM ({CORPUS_FILES_SQL})"
+
+READ_IMAGE_BYTES_SQL = f"""
+SELECT path AS image_path, octet_length(content)::BIGINT AS n_bytes, content
+FROM ({CORPUS_FILES_SQL})
+"""

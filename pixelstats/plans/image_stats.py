@@ -13,6 +13,7 @@ from pixelstats.operators import coverage as cov
 from pixelstats.operators import profiles
 from pixelstats.operators.histogram import colour_histogram, decoded_pixels, image_stats
 from pixelstats.plans.image_jobs import corpus, histogram, image_files
+from pixelstats.session import new_scratch_folder
 from pixelstats.sources.corpus import name_rule
 
 
@@ -128,11 +129,15 @@ def duplicate_content_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose bytes equal another file's, grouped under the smallest path of the group.
 
     Files are grouped by length and SHA-256 of the content, so only a 32-byte digest per file is
-    shuffled, never the bytes themselves.
+    shuffled, never the bytes themselves. The digests are written once to the shared scratch
+    folder, so the content is read and hashed once although the groups are joined back to files.
     """
-    files = image_files(spark, tables_dir).where(F.col("length") > 0).select(
+    digests = image_files(spark, tables_dir).where(F.col("length") > 0).select(
         "path", "length", F.sha2("content", 256).alias("digest")
     )
+    staged = new_scratch_folder(spark, "digests")
+    digests.write.parquet(staged)
+    files = spark.read.parquet(staged)
     groups = files.groupBy("length", "digest").agg(
         F.min("path").alias("group_path"), F.count(F.lit(1)).alias("group_size")
     ).where(F.col("group_size") > 1)
@@ -221,3 +226,14 @@ def collection_colour_distance(spark: SparkSession, tables_dir: str) -> DataFram
     both = a.join(b, ["collection_a", "collection_b", "colour"], "full_outer")
     diff = F.abs(F.coalesce(F.col("sa"), F.lit(0.0)) - F.coalesce(F.col("sb"), F.lit(0.0)))
     return both.groupBy("collection_a", "collection_b").agg(F.sum(diff).alias("distance"))
+
+
+# Reference SQL (DuckDB dialect): copies grouped on the bytes themselves.
+DUPLICATE_CONTENT_FILES_SQL = """
+WITH f AS (SELECT path, length, content FROM image_files WHERE length > 0),
+g AS (
+    SELECT content, min(path) AS group_path, count(*)::BIGINT AS group_size
+    FROM f GROUP BY content HAVING count(*) > 1
+)
+SELECT f.path, g.group_path, g.group_size, f.length FROM f JOIN g USING (content)
+"""

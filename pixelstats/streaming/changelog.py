@@ -27,6 +27,10 @@ def write_batch(
 ) -> None:
     """Replace the rows of one micro-batch (idempotent on replay)."""
     out = rows if DELETED in rows.columns else rows.withColumn(DELETED, F.lit(bool(deleted)))
+    # One file per partition value per batch rather than one per shuffle partition and value;
+    # micro-batches run without adaptive execution, which would otherwise merge small files.
+    if partition_by:
+        out = out.repartition(*partition_by)
     writer = out.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
