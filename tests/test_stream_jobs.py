@@ -57,3 +57,55 @@ def test_resume_after_stop_counts_each_event_once(spark, sf001, scratch):
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
     got = current_events(spark, out)
     assert_same_rows(got.collect(), duckdb_rows(sf001, E.DEDUPED_EVENTS_SQL))
+
+
+def _live_corpus_coverage(spark, tables_dir):
+    """Batch version: coverage over live, listed, name-rule paths with their listed content."""
+    from pixelstats.operators import coverage as cov
+    from pixelstats.operators import events as ev
+    from pixelstats.operators.histogram import colour_histogram
+    from pixelstats.sources.corpus import corpus_files
+
+    live = ev.current_file_set(spark.read.parquet(f"{tables_dir}/file_events.parquet"))
+    files = corpus_files(spark.read.parquet(f"{tables_dir}/image_files.parquet").join(
+        live.select("path"), "path", "left_semi"))
+    hist = colour_histogram(files.select("image_path", "content"))
+    return cov.colour_coverage(hist), cov.detailed_colours(hist)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_incremental_analysis_equals_batch_over_live_corpus(spark, data_root, scratch, folder):
+    d = f"{data_root}/{folder}"
+    out = os.path.join(scratch, "out")
+    got = S.incremental_colour_analysis(spark, d, output=out)
+    want, want_detailed = _live_corpus_coverage(spark, d)
+    assert_same_rows(got.collect(), want.collect())
+    detailed = S.stream_detailed_colours_upsert(spark, d, output=out)
+    assert_same_rows(detailed.collect(), want_detailed.collect())
+
+
+def test_incremental_analysis_resumes_without_double_counting(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from pixelstats.streaming.colours import current_global, run_incremental_analysis
+
+    events = spark.read.parquet(f"{sf001}/file_events.parquet")
+    ordered = events.withColumn("_us", F.unix_micros(F.col("received_at").cast("timestamp")))
+    middle = ordered.approxQuantile("_us", [0.5], 0.0)[0]
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    for name, part in (("part1", ordered.where(F.col("_us") <= middle)),
+                       ("part2", ordered.where(F.col("_us") > middle))):
+        part.drop("_us").coalesce(1).write.parquet(os.path.join(scratch, name))
+    listing = spark.read.parquet(f"{sf001}/image_files.parquet")
+    out = os.path.join(scratch, "out")
+    ckpt = os.path.join(scratch, "ckpt")
+    for name in ("part1", "part2"):
+        folder = os.path.join(scratch, name)
+        for f in os.listdir(folder):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(folder, f), os.path.join(source, f"{name}-{f}"))
+        run_incremental_analysis(spark, source, listing, out, ckpt)
+    run_incremental_analysis(spark, source, listing, out, ckpt)
+    want, _ = _live_corpus_coverage(spark, sf001)
+    assert_same_rows(current_global(spark, out).collect(), want.collect())
