@@ -44,9 +44,14 @@ def dedupe_file_events(
 def current_file_set(
     spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Live files and their latest change, from the deduplicated event stream."""
-    events = deduplicated_events(spark, tables_dir, output, checkpoint)
-    return ev.live_files(ev.path_states(events))
+    """Live files and their latest change, from the per-path state the stream maintains."""
+    from pixelstats.streaming.events import current_paths
+
+    out, ckpt = _folders(spark, output, checkpoint, "events")
+    run_event_ingest(spark, table_path(tables_dir, FILE_EVENTS), out, ckpt, False)
+    return current_paths(spark, out).where(F.col("last_action") != "deleted").select(
+        "path", "last_action", "last_event_time", "size_bytes", "n_events"
+    )
 
 
 def file_changes_per_hour(

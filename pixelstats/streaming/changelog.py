@@ -44,9 +44,24 @@ def has_rows(spark: SparkSession, table: str) -> bool:
     return fs.exists(path) and len(fs.listStatus(path)) > 0
 
 
-def read_current(spark: SparkSession, table: str, key: Sequence[str]) -> DataFrame:
-    """Current row per key: from the highest batch that touched it, dropping deleted keys."""
+def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame | None:
+    """Rows written by batches before ``batch_id`` (pruned on the batch folder), or None."""
+    if not has_rows(spark, table):
+        return None
+    log = spark.read.parquet(table).where(F.col(BATCH) < batch_id)
+    return log
+
+
+def read_current(
+    spark: SparkSession, table: str, key: Sequence[str], before: int | None = None
+) -> DataFrame:
+    """Current row per key: from the highest batch that touched it, dropping deleted keys.
+
+    With ``before``, only batches before that one count (the state a replayed batch starts from).
+    """
     log = spark.read.parquet(table)
+    if before is not None:
+        log = log.where(F.col(BATCH) < before)
     values = [c for c in log.columns if c not in (*key, BATCH)]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
     return (

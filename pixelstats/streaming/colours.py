@@ -19,7 +19,7 @@ from pixelstats.operators.histogram import colour_histogram
 from pixelstats.operators.manifest import files_named
 from pixelstats.sources.corpus import name_rule
 from pixelstats.streaming import changelog
-from pixelstats.streaming.events import EVENTS_TABLE, current_events, event_stream
+from pixelstats.streaming.events import apply_event_batch, event_stream
 
 DETAILED = "detailed"
 PER_IMAGE = "per_image"
@@ -28,17 +28,9 @@ PROBLEMS = "problems"
 
 
 def _process_batch(spark: SparkSession, listing: DataFrame, output: str):
-    events_table = f"{output}/{EVENTS_TABLE}"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("event_date", F.to_date("event_time"))
-        changelog.write_batch(dated, batch_id, events_table, deleted=False,
-                              partition_by=("event_date",))
-        # Continue from the written batch, so the stateful input is evaluated only once.
-        written = spark.read.parquet(f"{events_table}/{changelog.BATCH}={batch_id}")
-        touched = written.select("path").distinct()
-        history = current_events(spark, output).join(touched, "path", "left_semi")
-        states = ev.path_states(history)
+        states = apply_event_batch(spark, batch, batch_id, output)
+        touched = states.select("path")
         live = states.where(F.col("last_action") != "deleted").select("path")
         files = files_named(listing, live).where(name_rule("path"))
         hist = colour_histogram(

@@ -34,6 +34,7 @@ FILE_EVENTS_SCHEMA = StructType(
 )
 
 EVENTS_TABLE = "events"
+PATHS_TABLE = "paths"
 QUARANTINE_TABLE = "quarantine"
 
 
@@ -100,17 +101,10 @@ def run_event_ingest(
             .start()
         )
     good = raw.where(reason.isNull()) if well_formed_only else raw
-    events_table = f"{output}/{EVENTS_TABLE}"
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("event_date", F.to_date("event_time"))
-        changelog.write_batch(dated, batch_id, events_table, deleted=False,
-                              partition_by=("event_date",))
-
     queries.append(
         _first_copies_streaming(good)
         .writeStream.outputMode("update")
-        .foreachBatch(upsert)
+        .foreachBatch(lambda batch, batch_id: apply_event_batch(spark, batch, batch_id, output))
         .option("checkpointLocation", f"{checkpoint}/events")
         .trigger(availableNow=True)
         .start()
@@ -119,6 +113,65 @@ def run_event_ingest(
         q.awaitTermination()
 
 
+PATH_ORDER = ("last_event_time", "last_received_at", "last_event_id")
+
+
+def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str):
+    """Merge one micro-batch of updated events into the event and path-state tables.
+
+    The batch holds every event whose aggregate changed: new events and later copies of known
+    ones. Known events are recognised by an anti-join on (event_date, event_id) with earlier
+    batches, which prunes to the dates the batch touches. Only paths with new events get a new
+    state row: their previous state merged with the new events (latest by event time, then
+    arrival, then id; event counts added). Returns the new path states of this batch.
+    """
+    events_table = f"{output}/{EVENTS_TABLE}"
+    paths_table = f"{output}/{PATHS_TABLE}"
+    dated = batch.withColumn("event_date", F.to_date("event_time"))
+    changelog.write_batch(dated, batch_id, events_table, deleted=False,
+                          partition_by=("event_date",))
+    # Continue from the written batch, so the stateful input is evaluated only once.
+    written = spark.read.parquet(f"{events_table}/{changelog.BATCH}={batch_id}")
+    earlier = changelog.earlier_batches(spark, events_table, batch_id)
+    new = written
+    if earlier is not None:
+        seen = earlier.select("event_date", "event_id")
+        new = written.join(seen, ["event_date", "event_id"], "left_anti")
+    delta = new.groupBy("path").agg(
+        F.max_by(
+            F.struct(
+                F.col("action").alias("last_action"),
+                F.col("event_time").alias("last_event_time"),
+                F.col("first_received_at").alias("last_received_at"),
+                F.col("event_id").alias("last_event_id"),
+                "size_bytes",
+            ),
+            F.struct("event_time", "first_received_at", "event_id"),
+        ).alias("s"),
+        F.count(F.lit(1)).alias("n_events"),
+    ).select("path", "s.*", "n_events")
+    merged = delta
+    if changelog.has_rows(spark, paths_table):
+        previous = changelog.read_current(spark, paths_table, ["path"], before=batch_id).join(
+            delta.select("path"), "path", "left_semi"
+        )
+        both = delta.unionByName(previous.select(*delta.columns))
+        merged = both.groupBy("path").agg(
+            F.max_by(
+                F.struct("last_action", *PATH_ORDER, "size_bytes"),
+                F.struct(*PATH_ORDER),
+            ).alias("s"),
+            F.sum("n_events").alias("n_events"),
+        ).select("path", "s.*", "n_events")
+    changelog.write_batch(merged, batch_id, paths_table, deleted=False)
+    return spark.read.parquet(f"{paths_table}/{changelog.BATCH}={batch_id}")
+
+
+def current_paths(spark: SparkSession, output: str) -> DataFrame:
+    """Every path's state after the last batch: latest event, its order key and n_events."""
+    return changelog.read_current(spark, f"{output}/{PATHS_TABLE}", ["path"])
+
+
 def current_events(spark: SparkSession, output: str) -> DataFrame:
     """Deduplicated events as the ingest last left them: one row per event_id."""
     table = f"{output}/{EVENTS_TABLE}"

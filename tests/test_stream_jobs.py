@@ -57,6 +57,11 @@ def test_resume_after_stop_counts_each_event_once(spark, sf001, scratch):
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
     got = current_events(spark, out)
     assert_same_rows(got.collect(), duckdb_rows(sf001, E.DEDUPED_EVENTS_SQL))
+    from pixelstats.streaming.events import current_paths
+
+    live = current_paths(spark, out).where("last_action <> 'deleted'").select(
+        "path", "last_action", "last_event_time", "size_bytes", "n_events")
+    assert_same_rows(live.collect(), duckdb_rows(sf001, E.CURRENT_FILE_SET_SQL))
 
 
 def _live_corpus_coverage(spark, tables_dir):
