@@ -108,3 +108,64 @@ def rebalance_images(corpus: DataFrame, min_partitions: int | None = None) -> Da
     if corpus.rdd.getNumPartitions() >= target:
         return corpus
     return corpus.repartition(target)
+
+
+def _read_files_batches(batches):
+    """mapInArrow kernel: image_path -> (image_path, content, length, reason) read on executors."""
+    import pyarrow as pa
+    import pyarrow.fs as pafs
+
+    schema = pa.schema(
+        [
+            pa.field("image_path", pa.string(), False),
+            pa.field("content", pa.binary()),
+            pa.field("length", pa.int64()),
+            pa.field("reason", pa.string()),
+        ]
+    )
+    systems = {}
+    for batch in batches:
+        out = {"image_path": [], "content": [], "length": [], "reason": []}
+        for path in batch.column("image_path").to_pylist():
+            content, reason = None, None
+            try:
+                if "://" in path:
+                    scheme = path.split("://", 1)[0]
+                    if scheme not in systems:
+                        systems[scheme] = pafs.FileSystem.from_uri(path)[0]
+                    fs, inner = systems[scheme], pafs.FileSystem.from_uri(path)[1]
+                else:
+                    fs, inner = systems.setdefault("", pafs.LocalFileSystem()), path
+                with fs.open_input_stream(inner) as f:
+                    content = f.readall()
+            except (OSError, ValueError) as e:
+                reason = f"cannot read file: {e}"
+            out["image_path"].append(path)
+            out["content"].append(content)
+            out["length"].append(None if content is None else len(content))
+            out["reason"].append(reason)
+        yield pa.RecordBatch.from_pydict(out, schema=schema)
+
+
+def read_files(paths: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Read the files an explicit list names (column ``image_path``) on the executors.
+
+    Works for any file system PyArrow reaches (local, HDFS, S3, GCS). Each distinct path is read
+    once; files that cannot be read keep a null content and a reason. Unlike a folder scan this
+    also reads names a listing skips, such as names starting with '_'.
+    """
+    from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+
+    from pixelstats.session import prepare
+
+    prepare(paths.sparkSession)
+    schema = StructType(
+        [
+            StructField("image_path", StringType(), False),
+            StructField("content", BinaryType(), True),
+            StructField("length", LongType(), True),
+            StructField("reason", StringType(), True),
+        ]
+    )
+    distinct = paths.select("image_path").where(F.col("image_path").isNotNull()).distinct()
+    return rebalance_images(distinct, min_partitions).mapInArrow(_read_files_batches, schema)

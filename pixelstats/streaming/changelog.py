@@ -4,7 +4,7 @@ Each micro-batch writes the new versions of the keys it touched into its own fol
 ``<table>/batch_id=<n>``, replacing that folder if the batch is replayed after a restart, so a
 replay is idempotent. A key's current row is the one from the highest batch that touched it; a
 row whose ``_deleted`` flag is set removes the key. Readers resolve this with one partial/final
-aggregation per key, and :func:`compact` folds the log into a single snapshot when it grows.
+aggregation per key; batch folders let readers prune to the batches they need.
 """
 
 from __future__ import annotations

@@ -214,3 +214,24 @@ def test_collections_sum_to_the_corpus(spark, sf001, corpus_tables):
         F.sum("total_pixel_count").alias("n")).collect()
     assert {r.hex_colour: r.n for r in per} == {
         r.hex_colour: r.total_pixel_count for r in corpus_tables}
+
+
+def test_manifest_of_files_matches_a_folder_scan(spark, scratch):
+    from pixelstats.operators.coverage import colour_coverage
+    from pixelstats.operators.histogram import colour_histogram
+    from pixelstats.sources.corpus import read_files, scan_image_folder
+
+    folder = os.path.join(scratch, "images")
+    os.makedirs(folder)
+    for name, blob in (("a.png", RGB), ("b.png", GREY), ("c.png", RGBA), ("bad.jpg", TEXT)):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(blob)
+    scanned = scan_image_folder(spark, folder).withColumnRenamed("path", "image_path")
+    paths = [os.path.join(folder, n) for n in ("a.png", "b.png", "c.png", "bad.jpg", "a.png")]
+    manifest = spark.createDataFrame([(p,) for p in paths + ["/no/such/file.png"]], "image_path string")
+    read = read_files(manifest)
+    missing = read.where("reason IS NOT NULL").collect()
+    assert [r.image_path for r in missing] == ["/no/such/file.png"]
+    from_manifest = colour_coverage(colour_histogram(read.where("reason IS NULL")))
+    from_scan = colour_coverage(colour_histogram(scanned.select("image_path", "content")))
+    assert sorted(from_manifest.collect()) == sorted(from_scan.collect())
