@@ -126,8 +126,8 @@ def stream_corpus_coverage_by_hour(
 ) -> DataFrame:
     """Hour by hour, the live corpus's pixels and the coverage of its final top colour.
 
-    From the deduplicated event stream each path's changes of liveness (a path becomes live
-    with its first non-delete event and dead with a delete) are signed +1/-1 at their hour. The
+    From the deduplicated event stream each path's liveness at the end of every hour with events
+    is compared with the previous such hour; changes are signed +1/-1 at their hour. The
     path's pixel total and its pixels of the top colour, from one histogram pass over the
     listing, turn these into per-hour deltas whose running sums give the series. Only hours in
     which some path changed liveness get a row.
@@ -140,15 +140,18 @@ def stream_corpus_coverage_by_hour(
     from pixelstats.sources.tables import read_table
 
     events = deduplicated_events(spark, tables_dir, output, checkpoint)
-    order = Window.partitionBy("path").orderBy("event_time", "first_received_at", "event_id")
-    live_after = F.col("action") != "deleted"
-    steps = events.select(
-        "path", "event_time", live_after.alias("live"),
-        F.coalesce(F.lag(live_after).over(order), F.lit(False)).alias("was_live"),
+    # A path's state at the end of each hour with events: a partial/final aggregation, so a path
+    # that changes thousands of times an hour still yields one row per hour.
+    hourly = events.groupBy("path", F.date_trunc("hour", "event_time").alias("hour_start")).agg(
+        F.max_by(F.col("action") != "deleted",
+                 F.struct("event_time", "first_received_at", "event_id")).alias("live")
+    )
+    order = Window.partitionBy("path").orderBy("hour_start")
+    steps = hourly.select(
+        "path", "hour_start", "live",
+        F.coalesce(F.lag("live").over(order), F.lit(False)).alias("was_live"),
     ).where(F.col("live") != F.col("was_live")).select(
-        "path",
-        F.date_trunc("hour", "event_time").alias("hour_start"),
-        F.when(F.col("live"), 1).otherwise(-1).alias("sign"),
+        "path", "hour_start", F.when(F.col("live"), 1).otherwise(-1).alias("sign")
     )
     final_live = ev.live_files(ev.path_states(events)).select("path")
     files = corpus_files(read_table(spark, tables_dir, "image_files"))

@@ -114,3 +114,15 @@ def test_incremental_analysis_resumes_without_double_counting(spark, sf001, scra
     run_incremental_analysis(spark, source, listing, out, ckpt)
     want, _ = _live_corpus_coverage(spark, sf001)
     assert_same_rows(current_global(spark, out).collect(), want.collect())
+
+
+def test_hourly_coverage_ends_at_the_live_corpus(spark, sf001, scratch):
+    series = S.stream_corpus_coverage_by_hour(spark, sf001, output=os.path.join(scratch, "o"))
+    rows = series.orderBy("hour_start").collect()
+    want, _ = _live_corpus_coverage(spark, sf001)
+    coverage = sorted(want.collect(), key=lambda r: (-r.total_pixel_count, r.hex_colour))
+    last = rows[-1]
+    assert last.live_pixels == sum(r.total_pixel_count for r in coverage)
+    assert last.top_colour == coverage[0].hex_colour
+    assert last.top_colour_pixels == coverage[0].total_pixel_count
+    assert all(r.live_pixels >= r.top_colour_pixels >= 0 for r in rows)
