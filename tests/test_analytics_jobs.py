@@ -55,6 +55,17 @@ def test_near_duplicates_match_all_pairs(spark, sf001, vectors, threshold):
                 assert got[tuple(sorted((path, group)))] == 0.0
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.6])
+def test_approximate_near_duplicates_are_exact_with_high_recall(spark, sf001, vectors, threshold):
+    want = {(pa, pb) for pa, pb in itertools.combinations(sorted(vectors), 2)
+            if _l1(vectors[pa], vectors[pb]) <= threshold}
+    got = {(r.path_a, r.path_b): r.distance
+           for r in S.approx_near_duplicate_images(spark, sf001, threshold).collect()}
+    for (pa, pb), d in got.items():
+        assert d <= threshold and math.isclose(d, _l1(vectors[pa], vectors[pb]), abs_tol=1e-9)
+    assert len(set(got) & want) >= 0.9 * len(want)
+
+
 def test_similar_search_matches_brute_force(spark, sf001, vectors):
     query = sorted(vectors)[3]
     q = vectors[query]
