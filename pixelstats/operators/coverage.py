@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from pixelstats.functions.colour import coverage_label, hex_colour, rgb_label
 
 
-def _with_labels(df: DataFrame, colour: str = "colour") -> list[Column]:
+def _labels(colour: str = "colour") -> list[Column]:
     return [hex_colour(colour).alias("hex_colour"), rgb_label(colour).alias("rgb")]
 
 
 def detailed_colours(histogram: DataFrame) -> DataFrame:
     """One row per readable image and colour: image_path, hex_colour, rgb, pixel_count."""
     rows = histogram.where(F.col("colour").isNotNull())
-    return rows.select("image_path", *_with_labels(rows), "pixel_count")
+    return rows.select("image_path", *_labels(), "pixel_count")
 
 
 def per_image_stats(histogram: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def colour_counts(histogram: DataFrame, *group: str) -> DataFrame:
 def global_colour_counts(histogram: DataFrame) -> DataFrame:
     """hex_colour, rgb, total_pixel_count per colour over the whole corpus."""
     counts = colour_counts(histogram)
-    return counts.select(*_with_labels(counts), "total_pixel_count")
+    return counts.select(*_labels(), "total_pixel_count")
 
 
 def corpus_total_pixels(histogram: DataFrame) -> DataFrame:
@@ -83,10 +83,10 @@ def with_coverage(counts: DataFrame, *group: str) -> DataFrame:
 def colour_coverage(histogram: DataFrame) -> DataFrame:
     """hex_colour, rgb, total_pixel_count, coverage_percentage for every colour of the corpus."""
     counts = with_coverage(colour_counts(histogram))
-    return counts.select(*_with_labels(counts), "total_pixel_count", "coverage_percentage")
+    return counts.select(*_labels(), "total_pixel_count", "coverage_percentage")
 
 
-def coverage_order(*group: str) -> list[Column]:
+def coverage_order() -> list[Column]:
     """Largest coverage first, ties by hex label ascending: a total order over colours."""
     return [F.col("total_pixel_count").desc(), F.col("hex_colour").asc()]
 

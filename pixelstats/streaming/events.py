@@ -70,11 +70,6 @@ def malformed_reason():
     )
 
 
-def _first_copies_streaming(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: the earliest-received copy of each event, and its copy count."""
-    return ev.first_copies(stream)
-
-
 def run_event_ingest(
     spark: SparkSession,
     source: str,
@@ -102,7 +97,7 @@ def run_event_ingest(
         )
     good = raw.where(reason.isNull()) if well_formed_only else raw
     queries.append(
-        _first_copies_streaming(good)
+        ev.first_copies(good)
         .writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: apply_event_batch(spark, batch, batch_id, output))
         .option("checkpointLocation", f"{checkpoint}/events")
