@@ -24,3 +24,13 @@ def _bytes(rows):
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     d = f"{data_root}/{folder}"
     assert_same_rows(_bytes(job(spark, d).collect()), _bytes(duckdb_rows(d, sql)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_manifest_resolution_matches_reference_sql(spark, data_root, folder):
+    from pixelstats.plans import manifest_jobs as M
+
+    d = f"{data_root}/{folder}"
+    assert_same_rows(M.manifest_scan(spark, d).collect(), duckdb_rows(d, M.MANIFEST_SCAN_SQL))
+    assert_same_rows(M.unresolved_entries(spark, d).collect(),
+                     duckdb_rows(d, M.UNRESOLVED_ENTRIES_SQL))
