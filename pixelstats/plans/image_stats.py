@@ -175,6 +175,22 @@ def storage_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def rejected_images_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unreadable corpus files and their bytes per collection and kind of failure.
+
+    The kind is the decoder's reason up to the first ':' (the detail after it varies per file),
+    so a data-quality report can tell empty uploads from wrong formats and truncated files.
+    """
+    files = corpus(spark, tables_dir).withColumn("collection", collection_of("image_path"))
+    d = decoded_pixels(files.select("image_path", "content", "collection", "length"),
+                       carry=("collection", "length"))
+    return (
+        d.where(F.col("reason").isNotNull())
+        .groupBy("collection", F.substring_index("reason", ":", 1).alias("reason"))
+        .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes"))
+    )
+
+
 def colour_cooccurrence(spark: SparkSession, tables_dir: str, min_share: float = 0.05):
     """Pairs of colours prominent together in images, and in how many images.
 

@@ -235,3 +235,11 @@ def test_manifest_of_files_matches_a_folder_scan(spark, scratch):
     from_manifest = colour_coverage(colour_histogram(read.where("reason IS NULL")))
     from_scan = colour_coverage(colour_histogram(scanned.select("image_path", "content")))
     assert sorted(from_manifest.collect()) == sorted(from_scan.collect())
+
+
+def test_rejections_by_reason_add_up(spark, tiny, sf001):
+    rows = S.rejected_images_by_reason(spark, tiny).collect()
+    assert {r.reason: r.files for r in rows} == {
+        "not a JPEG, PNG, GIF or BMP image": 1, "undecodable png": 1, "empty file": 1}
+    total = sum(r.files for r in S.rejected_images_by_reason(spark, sf001).collect())
+    assert total == J.rejected_images(spark, sf001).count()
