@@ -116,7 +116,7 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outp
 
     The batch holds every event whose aggregate changed: new events and later copies of known
     ones. Known events are recognised by an anti-join on (event_date, event_id) with earlier
-    batches, which prunes to the dates the batch touches. Only paths with new events get a new
+    batches, read only in the date folders the batch touches. Only paths with new events get a new
     state row: their previous state merged with the new events (latest by event time, then
     arrival, then id; event counts added). Returns the new path states of this batch.
     """
@@ -130,7 +130,10 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outp
     earlier = changelog.earlier_batches(spark, events_table, batch_id)
     new = written
     if earlier is not None:
-        seen = earlier.select("event_date", "event_id")
+        # An event keeps the date of its first copy, so only the batch's dates can hold it; the
+        # list is bounded by the number of days and prunes the earlier batches' date folders.
+        dates = [r[0] for r in written.select("event_date").distinct().collect()]
+        seen = earlier.where(F.col("event_date").isin(dates)).select("event_date", "event_id")
         new = written.join(seen, ["event_date", "event_id"], "left_anti")
     delta = new.groupBy("path").agg(
         F.max_by(
