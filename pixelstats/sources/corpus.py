@@ -169,3 +169,26 @@ def read_files(paths: DataFrame, min_partitions: int | None = None) -> DataFrame
     )
     distinct = paths.select("image_path").where(F.col("image_path").isNotNull()).distinct()
     return rebalance_images(distinct, min_partitions).mapInArrow(_read_files_batches, schema)
+
+
+def scan_decoded_folder(spark: SparkSession, folder: str, drop_invalid: bool = False) -> DataFrame:
+    """Decode a folder of image files with Spark's built-in ``image`` data source.
+
+    Returns rows shaped like a ``rasters`` table (``origin, height, width, n_channels, mode,
+    data``), ready for the raster jobs and kernels. Undecodable files keep width -1 unless
+    ``drop_invalid``. The source decodes with the same JDK readers as the codec UDF, but only
+    for files on a file system, not for a column of bytes.
+    """
+    images = (
+        spark.read.format("image")
+        .option("dropInvalid", str(drop_invalid).lower())
+        .load(folder)
+    )
+    return images.select(
+        F.col("image.origin").alias("origin"),
+        F.col("image.height").alias("height"),
+        F.col("image.width").alias("width"),
+        F.col("image.nChannels").alias("n_channels"),
+        F.col("image.mode").alias("mode"),
+        F.col("image.data").alias("data"),
+    )

@@ -243,3 +243,19 @@ def test_rejections_by_reason_add_up(spark, tiny, sf001):
         "not a JPEG, PNG, GIF or BMP image": 1, "undecodable png": 1, "empty file": 1}
     total = sum(r.files for r in S.rejected_images_by_reason(spark, sf001).collect())
     assert total == J.rejected_images(spark, sf001).count()
+
+
+def test_built_in_image_source_agrees_with_the_codec(spark, scratch):
+    from pixelstats.operators.coverage import colour_coverage
+    from pixelstats.operators.histogram import colour_histogram, histogram_of, raster_pixels
+    from pixelstats.sources.corpus import scan_decoded_folder, scan_image_folder
+
+    folder = os.path.join(scratch, "images")
+    os.makedirs(folder)
+    for name, blob in (("a.png", RGB), ("b.png", GREY), ("c.png", RGBA), ("d.png", PALETTE)):
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(blob)
+    via_source = colour_coverage(histogram_of(raster_pixels(scan_decoded_folder(spark, folder))))
+    files = scan_image_folder(spark, folder).withColumnRenamed("path", "image_path")
+    via_codec = colour_coverage(colour_histogram(files.select("image_path", "content")))
+    assert sorted(via_source.collect()) == sorted(via_codec.collect())
