@@ -3,7 +3,7 @@ per-month coverage, storage and format census, and duplicate content."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pixelstats.functions.colour import hex_colour, rgb_label
@@ -221,8 +221,8 @@ def colour_outlier_images(spark: SparkSession, tables_dir: str, k: int = 20) ->
     """Per collection, the k images whose colours differ most from their collection's."""
     image_shares, group_shares = collection_vectors(spark, tables_dir)
     d = profiles.vector_distance_to_group(image_shares, group_shares, "collection")
-    w = Window.partitionBy("collection").orderBy(F.col("distance").desc(), F.col("image_path"))
-    ranked = d.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("distance").desc(), F.col("image_path")]
+    ranked = profiles.top_k_per_group(d, "collection", order, k, salt_column="image_path")
     return ranked.select("collection", "rank", F.col("image_path").alias("path"), "distance")
 
 

@@ -138,3 +138,32 @@ def test_classifier_beats_the_quality_bar_on_held_out_images(spark, data_root):
                                 "image_path")
         scores.append(scored.where(F.col("label") == F.col("truth")).count() / scored.count())
     assert sum(scores) / len(scores) >= 0.75, scores
+
+
+def test_salted_top_k_equals_a_single_ranking(spark):
+    from pyspark.sql import Window
+
+    from pixelstats.operators.profiles import top_k_per_group
+
+    rows = [("hot" if i % 3 else f"g{i % 5}", f"p{i:05d}", float((i * 7919) % 101)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "grp string, path string, score double")
+    order = [F.col("score").desc(), F.col("path")]
+    got = top_k_per_group(df, "grp", order, 20, salt_column="path", buckets=16)
+    want = df.withColumn("rank", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
+    want = want.where("rank <= 20")
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_outliers_rank_each_collection(spark, sf001):
+    from pixelstats.plans import image_stats
+
+    rows = image_stats.colour_outlier_images(spark, sf001).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.collection, []).append(r)
+    for group in by.values():
+        group.sort(key=lambda r: r.rank)
+        assert [r.rank for r in group] == list(range(1, len(group) + 1))
+        keys = [(-r.distance, r.path) for r in group]
+        assert keys == sorted(keys)
+        assert all(0 <= r.distance <= 2 for r in group)
