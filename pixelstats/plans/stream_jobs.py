@@ -58,8 +58,11 @@ def file_changes_per_hour(
     spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Distinct events and paths per event-time hour and action; late events land in their hour."""
-    events = deduplicated_events(spark, tables_dir, output, checkpoint)
-    return ev.changes_per_hour_of(events)
+    from pixelstats.streaming.events import hourly_changes, run_hourly_changes
+
+    out, ckpt = _folders(spark, output, checkpoint, "hourly")
+    run_hourly_changes(spark, table_path(tables_dir, FILE_EVENTS), out, ckpt)
+    return hourly_changes(spark, out)
 
 
 def ingest_file_events(

@@ -193,3 +193,48 @@ _EVENT_ROW_SCHEMA = StructType(
 
 def quarantined(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/{QUARANTINE_TABLE}")
+
+
+HOURLY_TABLE = "changes_per_hour"
+
+
+def run_hourly_changes(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
+    """Streaming event-time windows: distinct events and paths per UTC hour and action.
+
+    Duplicates are dropped by event_id with state kept in the checkpoint (copies of one event
+    share its time, action and path, so any copy counts it the same). Windows have no
+    watermark, so an event arriving days late still updates its hour; each micro-batch
+    re-emits only the windows it changed, and those rows replace earlier versions in a keyed
+    changelog. The set of paths per window is bounded by the files touched in that hour, not by
+    the number of notifications.
+    """
+    stream = event_stream(spark, source).withColumn("action", F.lower("action"))
+    counts = (
+        stream.dropDuplicates(["event_id"])
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "action")
+        .agg(F.count(F.lit(1)).alias("events"), F.collect_set("path").alias("path_set"))
+        .select(
+            F.col("w.start").alias("window_start"),
+            F.col("w.end").alias("window_end"),
+            "action",
+            "events",
+            F.size("path_set").cast("bigint").alias("paths"),
+        )
+    )
+    table = f"{output}/{HOURLY_TABLE}"
+    query = (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, batch_id, table,
+                                                                    deleted=False))
+        .option("checkpointLocation", f"{checkpoint}/hourly")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def hourly_changes(spark: SparkSession, output: str) -> DataFrame:
+    """Current per-hour counts written by :func:`run_hourly_changes`."""
+    return changelog.read_current(
+        spark, f"{output}/{HOURLY_TABLE}", ["window_start", "action"]
+    ).select("window_start", "window_end", "action", "events", "paths")

@@ -48,13 +48,19 @@ def test_resume_after_stop_counts_each_event_once(spark, sf001, scratch):
 
     from pixelstats.streaming.events import current_events, run_event_ingest
 
+    from pixelstats.streaming.events import hourly_changes, run_hourly_changes
+
     out = os.path.join(scratch, "out")
     ckpt = os.path.join(scratch, "ckpt")
     move_parts("part1")
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
+    run_hourly_changes(spark, source, out, ckpt)
     move_parts("part2")
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
+    run_hourly_changes(spark, source, out, ckpt)
+    assert_same_rows(hourly_changes(spark, out).collect(),
+                     duckdb_rows(sf001, E.FILE_CHANGES_PER_HOUR_SQL))
     got = current_events(spark, out)
     assert_same_rows(got.collect(), duckdb_rows(sf001, E.DEDUPED_EVENTS_SQL))
     from pixelstats.streaming.events import current_paths
