@@ -333,3 +333,22 @@ def image_stats(pixels: DataFrame) -> DataFrame:
         image_stats_batches, IMAGE_STATS_SCHEMA
     )
     return stats.withColumn("greyscale", F.col("greyscale") == F.lit("true"))
+
+
+def histogram_from_detailed(detailed: DataFrame) -> DataFrame:
+    """Histogram rows from a stored ``detailed_colours`` table, so analytics need no new decode.
+
+    The packed colour is parsed back from ``hex_colour`` and each image's total is the sum of
+    its rows (one image's rows are at most 4,096 when quantised, so the per-image window is
+    bounded).
+    """
+    from pyspark.sql import Window
+
+    per_image = Window.partitionBy("image_path")
+    return detailed.select(
+        "image_path",
+        F.conv(F.substring("hex_colour", 2, 6), 16, 10).cast("int").alias("colour"),
+        F.col("pixel_count").cast("bigint").alias("pixel_count"),
+        F.sum("pixel_count").over(per_image).cast("bigint").alias("image_pixels"),
+        F.lit(None).cast("string").alias("reason"),
+    )

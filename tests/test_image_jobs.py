@@ -259,3 +259,19 @@ def test_built_in_image_source_agrees_with_the_codec(spark, scratch):
     files = scan_image_folder(spark, folder).withColumnRenamed("path", "image_path")
     via_codec = colour_coverage(colour_histogram(files.select("image_path", "content")))
     assert sorted(via_source.collect()) == sorted(via_codec.collect())
+
+
+def test_stored_detailed_colours_feed_the_analytics(spark, sf001, scratch):
+    from pixelstats.operators import profiles
+    from pixelstats.operators.coverage import colour_coverage
+    from pixelstats.operators.histogram import histogram_from_detailed
+
+    out = os.path.join(scratch, "out")
+    stored = J.write_detailed_colours(spark, sf001, out)
+    again = histogram_from_detailed(stored)
+    assert sorted(colour_coverage(again).collect()) == sorted(J.colour_coverage(spark, sf001).collect())
+    fresh = {r.image_path: r.entropy_bits
+             for r in profiles.entropy_bits(J.histogram(spark, sf001)).collect()}
+    stored_entropy = {r.image_path: r.entropy_bits for r in profiles.entropy_bits(again).collect()}
+    assert set(fresh) == set(stored_entropy)
+    assert all(abs(fresh[p] - stored_entropy[p]) < 1e-9 for p in fresh)
