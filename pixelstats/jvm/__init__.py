@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 import subprocess
 import tempfile
 import threading
@@ -63,6 +64,12 @@ def build_codec_jar() -> str:
     with _lock:
         if _built_jar and os.path.exists(_built_jar):
             return _built_jar
+        missing = [tool for tool in ("javac", "jar") if shutil.which(tool) is None]
+        if missing:
+            raise RuntimeError(
+                f"building the image codec needs a JDK ({', '.join(missing)} not found); "
+                "install one on the driver or set spark.pixelstats.codecJar to a built jar"
+            )
         work = tempfile.mkdtemp(prefix="pixelstats-codec-")
         classes = os.path.join(work, "classes")
         os.makedirs(classes)

@@ -101,21 +101,29 @@ def colours_covering_share(spark: SparkSession, tables_dir: str, target: float =
 USUAL_EXTENSIONS = {"png": ("png",), "gif": ("gif",), "bmp": ("bmp",), "jpeg": ("jpg", "jpeg")}
 
 
+def _claimed_extension():
+    name = file_name("image_path")
+    return F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
+
+
+def _extension_matches_content():
+    """True when the decoded format is one the file's extension usually names."""
+    usual = F.lit(False)
+    for f, exts in USUAL_EXTENSIONS.items():
+        usual = usual | ((F.col("format") == f) & _claimed_extension().isin(*exts))
+    return F.coalesce(usual, F.lit(False))
+
+
 def format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files and bytes per claimed extension and true format, flagging mismatches."""
     files = image_files(spark, tables_dir).select(
         F.col("path").alias("image_path"), "content", "length"
     )
     d = decoded_pixels(files, carry=("length",))
-    name = file_name("image_path")
-    extension = F.when(name.contains("."), F.lower(F.substring_index(name, ".", -1))).otherwise("")
     fmt = F.coalesce(F.col("format"), F.lit("unreadable"))
-    usual = F.lit(False)
-    for f, exts in USUAL_EXTENSIONS.items():
-        usual = usual | ((F.col("format") == f) & extension.isin(*exts))
     return (
-        d.select(extension.alias("extension"), fmt.alias("format"), "length",
-                 F.coalesce(usual, F.lit(False)).alias("usual"))
+        d.select(_claimed_extension().alias("extension"), fmt.alias("format"), "length",
+                 _extension_matches_content().alias("usual"))
         .groupBy("extension", "format")
         .agg(
             F.count(F.lit(1)).alias("files"),
@@ -125,6 +133,25 @@ def format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def collection_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection and UTC month of modification, files whose content is not the format
+    their extension names (unreadable files included), to spot a misconfigured uploader."""
+    files = image_files(spark, tables_dir).select(
+        F.col("path").alias("image_path"),
+        "content",
+        collection_of("path").alias("collection"),
+        utc_month("modification_time").alias("month"),
+    )
+    d = decoded_pixels(files, carry=("collection", "month")).where(
+        F.col("collection").isNotNull()
+    )
+    mismatched = ~_extension_matches_content()
+    return d.groupBy("collection", "month").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count(F.when(mismatched, 1)).alias("mismatched_files"),
+    ).withColumn("mismatched_share", F.col("mismatched_files") / F.col("files"))
+
+
 def duplicate_content_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files whose bytes equal another file's, grouped under the smallest path of the group.
 

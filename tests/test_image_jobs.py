@@ -275,3 +275,11 @@ def test_stored_detailed_colours_feed_the_analytics(spark, sf001, scratch):
     stored_entropy = {r.image_path: r.entropy_bits for r in profiles.entropy_bits(again).collect()}
     assert set(fresh) == set(stored_entropy)
     assert all(abs(fresh[p] - stored_entropy[p]) < 1e-9 for p in fresh)
+
+
+def test_format_drift_agrees_with_the_census(spark, sf001):
+    census = S.format_census(spark, sf001).collect()
+    drift = S.collection_format_drift(spark, sf001).collect()
+    assert sum(r.files for r in drift) == sum(r.files for r in census)
+    assert sum(r.mismatched_files for r in drift) == sum(r.files for r in census if r.mismatched)
+    assert all(0 <= r.mismatched_share <= 1 for r in drift)
