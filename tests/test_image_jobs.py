@@ -283,3 +283,16 @@ def test_format_drift_agrees_with_the_census(spark, sf001):
     assert sum(r.files for r in drift) == sum(r.files for r in census)
     assert sum(r.mismatched_files for r in drift) == sum(r.files for r in census if r.mismatched)
     assert all(0 <= r.mismatched_share <= 1 for r in drift)
+
+
+def test_months_sum_to_the_corpus(spark, sf001, corpus_tables):
+    per_month = S.coverage_by_month(spark, sf001).collect()
+    totals = {}
+    for r in per_month:
+        totals[r.hex_colour] = totals.get(r.hex_colour, 0) + r.total_pixel_count
+        assert r.month.day == 1
+    assert totals == {r.hex_colour: r.total_pixel_count for r in corpus_tables}
+    months = {}
+    for r in per_month:
+        months[r.month] = months.get(r.month, 0.0) + r.coverage_percentage
+    assert all(abs(v - 100.0) < 1e-9 for v in months.values())
