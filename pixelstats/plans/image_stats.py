@@ -218,6 +218,37 @@ def rejected_images_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# Quantised channels at or below DARK_LEVEL count as near-black, at or above BRIGHT_LEVEL as
+# near-white; an image is flagged when such pixels cover at least EXPOSURE_SHARE of it.
+DARK_LEVEL = 32
+BRIGHT_LEVEL = 224
+EXPOSURE_SHARE = 0.5
+
+
+def image_exposure_flags(
+    spark: SparkSession, tables_dir: str, min_share: float = EXPOSURE_SHARE
+) -> DataFrame:
+    """Readable images that are mostly near-black or near-white (under- or over-exposed).
+
+    One row per flagged image: image_path, dark_share and bright_share (shares of pixels whose
+    quantised channels are all at most 32, or all at least 224) and exposure ('under' or 'over').
+    """
+    from pixelstats.functions.colour import blue, green, red
+
+    s = profiles.shares(histogram(spark, tables_dir))
+    channels = [red("colour"), green("colour"), blue("colour")]
+    dark = F.greatest(*channels) <= DARK_LEVEL
+    bright = F.least(*channels) >= BRIGHT_LEVEL
+    per_image = s.groupBy("image_path").agg(
+        F.sum(F.when(dark, F.col("share")).otherwise(0.0)).alias("dark_share"),
+        F.sum(F.when(bright, F.col("share")).otherwise(0.0)).alias("bright_share"),
+    )
+    exposure = F.when(F.col("dark_share") >= min_share, "under").when(
+        F.col("bright_share") >= min_share, "over"
+    )
+    return per_image.withColumn("exposure", exposure).where(F.col("exposure").isNotNull())
+
+
 def colour_cooccurrence(spark: SparkSession, tables_dir: str, min_share: float = 0.05):
     """Pairs of colours prominent together in images, and in how many images.
 

@@ -296,3 +296,14 @@ def test_months_sum_to_the_corpus(spark, sf001, corpus_tables):
     for r in per_month:
         months[r.month] = months.get(r.month, 0.0) + r.coverage_percentage
     assert all(abs(v - 100.0) < 1e-9 for v in months.values())
+
+
+def test_exposure_flags_on_hand_built_images(spark, scratch):
+    dark = png(2, 2, 0, [[0, 10], [20, 200]])
+    light = png(2, 1, 2, [[250, 250, 250, 240, 240, 255]])
+    root = _files(spark, scratch, [("/mnt/corpus/e/dark.png", dark),
+                                    ("/mnt/corpus/e/light.png", light)])
+    got = {r.image_path.rsplit("/", 1)[1]: r for r in S.image_exposure_flags(spark, root).collect()}
+    assert got["dark.png"].exposure == "under" and abs(got["dark.png"].dark_share - 0.75) < 1e-12
+    assert got["light.png"].exposure == "over" and got["light.png"].bright_share == 1.0
+    assert "rgb.png" not in got
