@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from pixelstats.jvm import register_image_codec
 
@@ -36,12 +36,18 @@ def _package_zip() -> str:
         return path
 
 
-def prepare(spark: SparkSession) -> SparkSession:
-    """Ship the package to executors and register the image codec UDFs (idempotent)."""
+def ship_package(spark: SparkSession) -> SparkSession:
+    """Let the executors import this package (idempotent)."""
     key = spark._jsparkSession.hashCode()
     if key not in _shipped:
         spark.sparkContext.addPyFile(_package_zip())
         _shipped.add(key)
+    return spark
+
+
+def prepare(spark: SparkSession) -> SparkSession:
+    """Ship the package to executors and register the image codec UDFs (idempotent)."""
+    ship_package(spark)
     register_image_codec(spark)
     return spark
 
@@ -66,6 +72,17 @@ def scratch_root(spark: SparkSession) -> str:
     return local
 
 
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table once under the shared scratch root and read it back.
+
+    Later steps then start from files that outlive lost executors, and Spark knows the table's
+    size when it chooses how to join it.
+    """
+    path = new_scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder name under the shared scratch root."""
     return f"{scratch_root(spark)}/pixelstats-{purpose}-{uuid.uuid4().hex}"
