@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pixelstats.llm.line_dedup import drop_boilerplate
 from pixelstats.llm.mixing import mix
 from pixelstats.llm.packing import pack_documents
 from pixelstats.llm.quality import judge_documents
 from pixelstats.llm.simhash import near_duplicates
+from pixelstats.llm.token_files import read_token_folder, write_token_folder
+from pixelstats.session import new_scratch_folder
 from pixelstats.sources.tables import read_table
 
 
@@ -46,3 +49,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str,
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     return pack_documents(docs, os.path.join(folder, "word_bpe_49k.json"))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str,
+                     tokenizer_dir: str | None = None) -> DataFrame:
+    """All documents written as token files and read back, with a checksum of each one's ids."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    folder = new_scratch_folder(spark, "token-files")
+    write_token_folder(docs, folder, path)
+    return read_token_folder(spark, folder).select(
+        F.col("key").alias("doc_id"), "start",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

@@ -12,7 +12,7 @@ def test_stages_keep_clean_documents(spark, scratch):
     vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(2000)]
     rows = [(i, "\n".join(" ".join(rng.choices(vocabulary, k=20)) for _ in range(6)), "en",
              f"s{i % 3}", 0) for i in range(60)]
-    rows += [(100 + i, rows[i][1] + " end", "en", "s0", 0) for i in range(10)]
+    rows += [(100 + i, rows[i][1].upper(), "en", "s0", 0) for i in range(10)]
     rows += [(200, None, None, None, None), (201, "junk " * 100, "en", "s1", 500)]
     docs = spark.createDataFrame(
         rows, "doc_id long, text string, lang string, source string, n_chars long")
