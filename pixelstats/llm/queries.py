@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelstats.llm.html_text import extract_text
 from pixelstats.llm.line_dedup import drop_boilerplate
 from pixelstats.llm.mixing import mix
+from pixelstats.llm.nearest import nearest_vectors
 from pixelstats.llm.packing import pack_documents
 from pixelstats.llm.quality import judge_documents
 from pixelstats.llm.simhash import near_duplicates
@@ -61,3 +63,15 @@ def stored_token_ids(spark: SparkSession, tables_dir: str,
     return read_token_folder(spark, folder).select(
         F.col("key").alias("doc_id"), "start",
         (F.length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector id, the 20 other vectors with the largest inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
