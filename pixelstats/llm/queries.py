@@ -12,6 +12,7 @@ from pixelstats.llm.line_dedup import drop_boilerplate
 from pixelstats.llm.mixing import mix
 from pixelstats.llm.nearest import nearest_vectors
 from pixelstats.llm.packing import pack_documents
+from pixelstats.llm.passages import repeated_passages
 from pixelstats.llm.quality import judge_documents
 from pixelstats.llm.simhash import near_duplicates
 from pixelstats.llm.token_files import read_token_folder, write_token_folder
@@ -75,3 +76,9 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every twentieth vector id, the 20 other vectors with the largest inner product."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def documents_with_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document also has."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages(docs).withColumnRenamed("other", "other_doc_id")
