@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pixelstats.llm.html_text import extract_text
 from pixelstats.llm.line_dedup import drop_boilerplate
+from pixelstats.llm.lm_scoring import score_documents
 from pixelstats.llm.mixing import mix
 from pixelstats.llm.nearest import nearest_vectors
 from pixelstats.llm.packing import pack_documents
@@ -82,3 +83,8 @@ def documents_with_repeated_passages(spark: SparkSession, tables_dir: str) -> Da
     """Passages of 50 words or more that an earlier document also has."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_passages(docs).withColumnRenamed("other", "other_doc_id")
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language model's log probability of every document."""
+    return score_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
