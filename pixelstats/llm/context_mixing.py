@@ -16,7 +16,7 @@ import numpy as np
 
 CONTEXTS = 3
 PADDING = 4  # line ends before each text, which give its first bytes a context
-PASSAGE = 1024  # bytes after which the mixer starts afresh, so that long texts run side by side
+PASSAGE = 512  # bytes after which the mixer starts afresh, so that long texts run side by side
 _BASE = 0x9E3779B97F4A7C15
 _BACK = pow(_BASE, -1, 1 << 64)
 _START = np.array([[0.30], [0.45], [0.45], [0.45], [0.70], [0.0]], np.float32)
@@ -104,8 +104,7 @@ def count_bits(texts: list[bytes], code: Code, bits: int, counts: np.ndarray) ->
     """Add the bits after each context to ``counts`` (contexts, 2**bits, 2)."""
     slots, ones, _, _ = _decisions(texts, code, bits)
     for row, table in zip(slots, counts):
-        table += np.bincount(row.astype(np.int64) * 2 + ones,
-                             minlength=2 << bits).reshape(-1, 2).astype(table.dtype)
+        np.add.at(table.reshape(-1), row * np.uint32(2) + ones, table.dtype.type(1))
 
 
 def log_odds(counts: np.ndarray) -> np.ndarray:

@@ -30,6 +30,13 @@ def _hash(word: bytes) -> int:
     return xxhash.xxh64_intdigest(word) - (1 << 63)
 
 
+def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
+    """Fewer rows at a time, since the words of a text take many times its own memory."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at:at + rows]
+
+
 def _parts(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
     """Texts in groups of about a megabyte; longer texts are cut."""
     rows, own, size = [], [], 0
@@ -47,7 +54,7 @@ def _parts(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
 
 def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of words by hash (``kind`` 0) and of bytes (``kind`` 1)."""
-    for batch in batches:
+    for batch in _slices(batches):
         words = [_words(t) for t in batch["text"]]
         counts = Counter(chain.from_iterable(words))
         letters = np.zeros(256, np.int64)
@@ -63,7 +70,7 @@ def _learn(train: DataFrame, code: Code, bits: int) -> np.ndarray:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((CONTEXTS, 1 << bits, 2), np.uint32)
-        for batch in batches:
+        for batch in _slices(batches):
             for _, own in _parts([b" ".join(_words(t)) for t in batch["text"]]):
                 count_bits(own, code, bits, counts)
         for i, own in enumerate(counts.reshape(-1, min(CHUNK, 1 << bits), 2)):
@@ -125,7 +132,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = tables.astype(np.float32)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [_words(t) for t in batch["text"]]
             streams, cost = [b" ".join(w) for w in texts], np.zeros(len(texts))
             for rows, parts in _parts(streams):
