@@ -72,5 +72,5 @@ def glob_to_regex(pattern: str) -> str:
                 i = j + 1
         else:
             out.append(re.escape(ch))
-    out.append("$")
+    out.append(r"\z")
     return "".join(out)

@@ -10,6 +10,7 @@ GLOBAL_COLOURS = "global_colours"
 PER_IMAGE_STATS = "per_image_stats"
 DETAILED_COLOURS = "detailed_colours"
 REJECTED_IMAGES = "rejected_images"
+REPORT = "top_colours_report"
 
 
 def _folder(output_path: str, name: str) -> str:
@@ -45,5 +46,11 @@ def write_rejected_images(rejected_images: DataFrame, output_path: str) -> str:
     return path
 
 
+def write_report(report: DataFrame, output_path: str) -> str:
+    path = _folder(output_path, REPORT)
+    report.coalesce(1).write.mode("overwrite").parquet(path)
+    return path
+
+
 def read_result(spark: SparkSession, output_path: str, name: str) -> DataFrame:
     return spark.read.parquet(_folder(output_path, name))

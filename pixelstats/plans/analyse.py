@@ -52,8 +52,8 @@ def analyse_images(
     """Count pixels per colour, rank colours by corpus coverage and optionally save the tables.
 
     ``corpus`` has ``image_path`` and ``content``. Without ``output_path`` the returned tables
-    are lazy. With it, the histogram is staged once, the three tables are written (overwriting
-    earlier output) and read back, and nothing is written when the corpus has no files.
+    are lazy. With it, the histogram is staged once, the tables and the report of the ``top_k``
+    colours are written (overwriting earlier output) and read back, and nothing is written when the corpus has no files.
     """
     histogram = colour_histogram(corpus.select("image_path", "content"), quantise)
     if output_path is None:
@@ -79,12 +79,13 @@ def analyse_images(
         sinks.write_global_colours(tables.global_colours, output_path)
         sinks.write_rejected_images(tables.rejected_images, output_path)
         written_global = sinks.read_result(spark, output_path, sinks.GLOBAL_COLOURS)
+        sinks.write_report(cov.top_colours_report(written_global, top_k), output_path)
         return Analysis(
             global_colours=written_global,
             per_image_stats=sinks.read_result(spark, output_path, sinks.PER_IMAGE_STATS),
             detailed_colours=sinks.read_result(spark, output_path, sinks.DETAILED_COLOURS),
             rejected_images=sinks.read_result(spark, output_path, sinks.REJECTED_IMAGES),
-            report=cov.top_colours_report(written_global, top_k),
+            report=sinks.read_result(spark, output_path, sinks.REPORT),
             written=True,
         )
     finally:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pixelstats.functions.colour import hex_colour, rgb_label
 from pixelstats.operators import coverage as cov
+from pixelstats.operators import sinks
 from pixelstats.operators.histogram import colour_histogram, decoded_pixels
 from pixelstats.plans.analyse import analyse_images as run_analysis
 from pixelstats.session import new_scratch_folder
@@ -27,9 +28,11 @@ def image_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, IMAGE_FILES)
 
 
-def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+def corpus(
+    spark: SparkSession, tables_dir: str, file_pattern: str = DEFAULT_FILE_PATTERN
+) -> DataFrame:
     """Corpus files of the listing: image_path, content and the other listing columns."""
-    return corpus_files(image_files(spark, tables_dir))
+    return corpus_files(image_files(spark, tables_dir), file_pattern)
 
 
 def histogram(spark: SparkSession, tables_dir: str, quantise: bool = True) -> DataFrame:
@@ -143,13 +146,17 @@ def analyse_images(
     tables_dir: str,
     output_path: str | None = None,
     quantise: bool = True,
+    file_pattern: str = DEFAULT_FILE_PATTERN,
+    top_k: int = 10,
 ) -> DataFrame:
     """Run the whole job, writing its tables (to a new scratch folder unless given one).
 
-    Returns the global colour table as read back from what was written.
+    ``file_pattern`` chooses files beside the image extensions that are always read, and
+    ``top_k`` is the length of the written report. Returns the global colour table as read back
+    from what was written.
     """
     out = output_path or new_scratch_folder(spark, "analysis")
-    result = run_analysis(corpus(spark, tables_dir), quantise=quantise, output_path=out)
+    result = run_analysis(corpus(spark, tables_dir, file_pattern), quantise, out, top_k)
     return result.global_colours
 
 
@@ -160,29 +167,31 @@ def analyse_images_exact(
     return analyse_images(spark, tables_dir, output_path, quantise=False)
 
 
-def _written(spark: SparkSession, tables_dir: str, output_path: str | None, table: str):
-    out = output_path or new_scratch_folder(spark, "analysis")
-    result = run_analysis(corpus(spark, tables_dir), output_path=out)
-    return getattr(result, table)
-
-
 def write_global_colours(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Save the coverage table under output_path/global_colours and return it as read back."""
-    return _written(spark, tables_dir, output_path, "global_colours")
+    out = output_path or new_scratch_folder(spark, "analysis")
+    return spark.read.parquet(
+        sinks.write_global_colours(colour_coverage(spark, tables_dir), out))
 
 
 def write_per_image_stats(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    return _written(spark, tables_dir, output_path, "per_image_stats")
+    """Save the pixel totals under output_path/per_image_stats and return them as read back."""
+    out = output_path or new_scratch_folder(spark, "analysis")
+    return spark.read.parquet(
+        sinks.write_per_image_stats(per_image_stats(spark, tables_dir), out))
 
 
 def write_detailed_colours(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
-    return _written(spark, tables_dir, output_path, "detailed_colours")
+    """Save the histograms under output_path/detailed_colours and return them as read back."""
+    out = output_path or new_scratch_folder(spark, "analysis")
+    return spark.read.parquet(
+        sinks.write_detailed_colours(detailed_colours(spark, tables_dir), out))
 
 
 # Reference SQL (DuckDB dialect) for the listing-level jobs, which need no decoding.

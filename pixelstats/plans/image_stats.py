@@ -135,13 +135,16 @@ def format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection and UTC month of modification, files whose content is not the format
-    their extension names (unreadable files included), to spot a misconfigured uploader."""
+    their extension names (unreadable files included), to spot a misconfigured uploader.
+
+    Only files whose extension names an image format count; sidecar files make no such claim."""
     files = image_files(spark, tables_dir).select(
         F.col("path").alias("image_path"),
         "content",
         collection_of("path").alias("collection"),
         utc_month("modification_time").alias("month"),
     )
+    files = files.where(_claimed_extension().isin([x for e in USUAL_EXTENSIONS.values() for x in e]))
     d = decoded_pixels(files, carry=("collection", "month")).where(
         F.col("collection").isNotNull()
     )

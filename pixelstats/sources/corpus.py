@@ -110,6 +110,9 @@ def rebalance_images(corpus: DataFrame, min_partitions: int | None = None) -> Da
     return corpus.repartition(target)
 
 
+READ_BATCH_BYTES = 32 << 20
+
+
 def _read_files_batches(batches):
     """mapInArrow kernel: image_path -> (image_path, content, length, reason) read on executors."""
     import pyarrow as pa
@@ -125,8 +128,11 @@ def _read_files_batches(batches):
     )
     systems = {}
     for batch in batches:
-        out = {"image_path": [], "content": [], "length": [], "reason": []}
+        out, held = {"image_path": [], "content": [], "length": [], "reason": []}, 0
         for path in batch.column("image_path").to_pylist():
+            if held >= READ_BATCH_BYTES:
+                yield pa.RecordBatch.from_pydict(out, schema=schema)
+                out, held = {name: [] for name in out}, 0
             content, reason = None, None
             try:
                 if "://" in path:
@@ -144,6 +150,7 @@ def _read_files_batches(batches):
             out["content"].append(content)
             out["length"].append(None if content is None else len(content))
             out["reason"].append(reason)
+            held += len(content or b"")
         yield pa.RecordBatch.from_pydict(out, schema=schema)
 
 

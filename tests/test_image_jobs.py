@@ -278,7 +278,8 @@ def test_stored_detailed_colours_feed_the_analytics(spark, sf001, scratch):
 
 
 def test_format_drift_agrees_with_the_census(spark, sf001):
-    census = S.format_census(spark, sf001).collect()
+    images = ("png", "gif", "bmp", "jpg", "jpeg")
+    census = [r for r in S.format_census(spark, sf001).collect() if r.extension in images]
     drift = S.collection_format_drift(spark, sf001).collect()
     assert sum(r.files for r in drift) == sum(r.files for r in census)
     assert sum(r.mismatched_files for r in drift) == sum(r.files for r in census if r.mismatched)
