@@ -79,7 +79,7 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     size when it chooses how to join it.
     """
     path = new_scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
