@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from pixelstats.llm import rans
 from pixelstats.llm.tokens import encoder, read_definition
@@ -27,28 +28,18 @@ from pixelstats.session import ship_package, stage
 BLOCK_IDS = 1 << 20
 
 
-def _tokenised(docs: DataFrame, definition: str, key: str, text: str, end_id: int) -> DataFrame:
+def _tokenised(docs: DataFrame, definition: str, key: str, text: str, end_id: int,
+               width: str) -> DataFrame:
     end = np.array([end_id], "<u4").tobytes()
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([x + end for x in encoder(definition).encode(texts.tolist())])
+        found = encoder(definition).encode(texts.tolist())
+        return pd.Series([np.frombuffer(x + end, "<u4").astype(width).tobytes() for x in found])
 
     return docs.select(docs[key].alias("key"), ids(docs[text].cast("string")).alias("ids"))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(0, np.int64)
-    for batch in batches:
-        for value in batch.column(0):
-            own = np.bincount(np.frombuffer(value.as_buffer(), "<u4"))
-            if len(own) > len(counts):
-                own, counts = counts, own
-            counts[:len(own)] += own
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
-
-
 def write_token_folder(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id",
                        text: str = "text", end_id: int = 0) -> None:
     """Tokenise whole texts and write them to a new token folder in ascending order of the key.
@@ -59,8 +50,21 @@ def write_token_folder(docs: DataFrame, folder: str, tokenizer: str, key: str =
     """
     spark = ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
-    tokenised = stage(_tokenised(docs, read_definition(tokenizer), key, text, end_id), "token-ids")
-    counts = (tokenised.select("ids").mapInArrow(_counted, "id long, n long")
+    definition = read_definition(tokenizer)
+    last_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    width = "<u2" if last_id < 1 << 16 else "<u4"  # bytes of an id on its way to the blocks
+    tokenised = stage(_tokenised(docs, definition, key, text, end_id, width), "token-ids")
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(last_id + 1, np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                whole = b"".join(batch.column(0).to_pylist())
+                counts += np.bincount(np.frombuffer(whole, width), minlength=last_id + 1)
+        found = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["id", "n"])
+
+    counts = (tokenised.select("ids").mapInArrow(counted, "id long, n long")
               .groupBy("id").agg(F.sum("n").alias("n")).toPandas())  # one row per vocabulary entry
     by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 0, np.int64)
     by_id[counts["id"]] = counts["n"]
@@ -92,7 +96,7 @@ def write_token_folder(docs: DataFrame, folder: str, tokenizer: str, key: str =
             schema = batch.schema
             for k, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(k)
-                ids.append(value.as_py())
+                ids.append(np.frombuffer(value.as_py(), width).astype("<u4").tobytes())
                 held += len(ids[-1]) // 4
                 if held >= BLOCK_IDS:
                     yield block()
