@@ -7,12 +7,15 @@ words one after another. Words are encoded once and remembered.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 from tokenizers import Tokenizer
 
 _TWO_SPACES = re.compile(r"\s\s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_PLAIN_WORD = re.compile(rf" ?[{_LETTERS}]+").fullmatch
 _encoders: dict[tuple[int, int], Encoder] = {}
 
 
@@ -28,6 +31,14 @@ class Encoder:
         self.between = f" {self.mark} " if self.drops_space else self.mark
         exact = "|".join(map(re.escape, [self.mark, *self.special]))
         self.odd = re.compile(rf"^\s*$|(?s:.)\s|{exact}").search
+        letters = [chr(c) for c in range(256) if _PLAIN_WORD(chr(c))]
+        self.in_model = {ord(c): self._piece(c) for c in letters}
+        self.in_model[32] = self._piece(" a").removesuffix(self._piece("a"))
+        tests = ["été", " Straße", "Über", " at"]
+        self.merges_words = all(array("I", self._merged(t)).tobytes() + end == both for t, end, both in
+                                zip(tests, self._ids([".,"] * 4), self._ids([t + ".," for t in tests])))
+        self.stems: dict[str, bytes] = {}
+        self.ends = {"": b""}
         self.plain: dict = {}
         self.spaced: dict = {}
 
@@ -35,6 +46,37 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _piece(self, text: str) -> str:
+        """A short text as the model sees it."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def _merged(self, word: str) -> list[int]:
+        return [t.id for t in self.tokenizer.model.tokenize(word.translate(self.in_model))]
+
+    def _learn_plain(self, known: dict, words: list, text_of) -> list:
+        """Learn words of letters, with or without stops after them, and return all others.
+
+        Tokenizers that cut stops from letters merge the letters alone, so the same word before a
+        stop costs nothing more.
+        """
+        other, stems = [], self.stems
+        for word in words:
+            text = text_of(word)
+            stem = text.rstrip(".,")
+            ids = stems.get(stem)
+            if ids is None:
+                if not _PLAIN_WORD(stem):
+                    other.append(word)
+                    continue
+                ids = stems[stem] = array("I", self._merged(stem)).tobytes()
+            end = text[len(stem):]
+            if end not in self.ends:
+                self.ends[end] = self._ids([end])[0]
+            known[word] = ids + self.ends[end]
+        return other
+
     def _word_ids(self, words: list[str]) -> list[bytes]:
         """Ids of many words from one call, cut at the marks between them."""
         mark = np.frombuffer(self._ids([self.mark])[0], "<u4")
@@ -48,7 +90,11 @@ class Encoder:
         new = [w for w in words if w not in known]
         if len(known) + len(new) > self.remembered:
             known.clear()
+            self.stems.clear()
+            self.ends = {"": b""}
             new = list(words)
+        if self.merges_words:
+            new = self._learn_plain(known, new, text_of)
         texts = [text_of(w) for w in new]
         odd = [i for i, t in enumerate(texts) if self.odd(t)]
         known.update(zip([new[i] for i in odd], self._ids([texts[i] for i in odd])))

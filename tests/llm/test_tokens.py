@@ -14,7 +14,7 @@ from pixelstats.llm.tokens import Encoder, read_definition
 
 PARTS = st.sampled_from(["a", "The", "word's", "é", "é", "́", "12", " ", "  ", "\n", "\n\n",
                          "\t", "\xa0", " ", "\x1c", "\x01", "Σ", "<|endoftext|>", "...", "日本",
-                         "'ll", " x", "\r\n", "İ"])
+                         "'ll", " x", "\r\n", "İ", "Straße.", " été,.", ",."])
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
