@@ -19,14 +19,15 @@ from pixelstats.session import ship_package
 
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 8192
+STEP = 64
 
 
 class LineIndex:
     """Sorted projections of one block of vectors.
 
     An extra component lifts every vector to the length ``longest``, after which the vectors with
-    the largest inner product are the nearest ones. A block has at most 65,535 vectors, and at most
-    255 lines.
+    the largest inner product are the nearest ones. For every 64th place on a line, a set of bits
+    holds the vectors before it, so the vectors in a window are the difference of two such sets.
     """
 
     def __init__(self, vectors: np.ndarray, longest: float, lines: int, seed: int):
@@ -35,32 +36,67 @@ class LineIndex:
         lift = np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(axis=1)))
         places = (np.column_stack((vectors, lift)) @ self.lines).T
         order = np.argsort(places, axis=1)
-        self.longest = longest
-        self.places = np.take_along_axis(places, order, axis=1)
-        self.ranks = np.empty(places.shape, np.uint16)  # where each vector is on each line
-        np.put_along_axis(self.ranks, order, np.arange(len(vectors), dtype=np.uint16)[None], axis=1)
+        cuts = np.arange(0, len(vectors) + STEP, STEP)
+        self.n, self.longest = len(vectors), longest
+        self.cuts = np.take_along_axis(places, order, axis=1)[:, ::STEP]
+        self.before = np.zeros((lines, len(cuts), -(-len(vectors) // 64) * 8), np.uint8)
+        ranks = np.empty(len(vectors), np.int64)
+        for own, line in zip(self.before, order):
+            ranks[line] = np.arange(len(ranks))
+            bits = np.packbits(ranks < cuts[:, None], axis=1, bitorder="little")
+            own[:, :bits.shape[1]] = bits
+        self.before = self.before.view(np.uint64)
 
     def candidates(self, queries: np.ndarray, wanted: int, collisions: float,
                    width: float) -> Iterator[tuple[int, np.ndarray]]:
         """For each query, at least ``wanted`` vectors (or all) that are in enough windows."""
-        lines, n = self.places.shape
+        least = int(np.ceil(collisions * len(self.cuts)))
         lengths = np.linalg.norm(queries, axis=1, keepdims=True)
         own = (queries * (self.longest / lengths)) @ self.lines[:-1]
         pending, half = np.arange(len(queries)), width * self.longest
         while len(pending):
-            low, high = (np.stack([np.searchsorted(line, x + side) for line, x in
-                                   zip(self.places, own[pending].T)]) for side in (-half, half))
-            size, low = (high - low).astype(np.uint16), low.astype(np.uint16)
-            again = []
-            for i, query in enumerate(pending):
-                inside = self.ranks - low[:, i:i + 1] < size[:, i:i + 1]
-                counts = np.add.reduce(inside.view(np.uint8), axis=0, dtype=np.uint8)
-                found = np.flatnonzero(counts >= collisions * lines)
-                if len(found) >= min(wanted, n):
-                    yield query, found
-                else:
-                    again.append(query)
-            pending, half = np.array(again, int), half * 1.3
+            again, line = [], np.arange(len(self.cuts))
+            low, high = (np.stack([np.searchsorted(cuts, x + side) for cuts, x in
+                                   zip(self.cuts, own[pending].T)], axis=1)
+                         for side in (-half, half))
+            low = np.maximum(low - 1, 0)
+            for at in range(0, len(pending), 16):
+                some = pending[at:at + 16]
+                windows = (self.before[line[:, None], high[at:at + 16].T]
+                           ^ self.before[line[:, None], low[at:at + 16].T])
+                found = in_enough(windows, least)
+                enough = np.bitwise_count(found).sum(axis=1) >= min(wanted, self.n)
+                again.append(some[~enough])
+                for query, bits in zip(some[enough], found[enough]):
+                    yield query, np.flatnonzero(np.unpackbits(bits.view(np.uint8),
+                                                              bitorder="little"))
+            pending, half = np.concatenate(again), half * 1.3
+
+
+def in_enough(sets: np.ndarray, least: int) -> np.ndarray:
+    """The members of at least ``least`` of the sets of bits along the first axis.
+
+    All members are counted at once, in binary: three sets of one digit add up to one set of that
+    digit and one of the next. The count starts so high that ``least`` more reach the last digit.
+    """
+    digits = len(sets).bit_length()
+    start = (1 << digits) - least
+    for digit in range(digits):
+        carried = []
+        if start >> digit & 1:
+            sets = np.concatenate((sets, np.full_like(sets[:1], ~np.uint64(0))))
+        while len(sets) > 1:
+            third = len(sets) // 3
+            if third:
+                a, b, c = sets[:third], sets[third:2 * third], sets[2 * third:3 * third]
+                either = a ^ b
+                carried.append(a & b | c & either)
+                sets = np.concatenate((either ^ c, sets[3 * third:]))
+            else:
+                carried.append(sets[:1] & sets[1:])
+                sets = sets[:1] ^ sets[1:]
+        sets = np.concatenate(carried) if carried else np.zeros_like(sets[:1])
+    return np.bitwise_or.reduce(sets, axis=0)
 
 
 def _usable(vector: Column) -> Column:
@@ -111,6 +147,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, key: st
             for i, near in index.candidates(queries, wanted, collisions, width):
                 near = near[ids[near] != asking[i]]
                 score = own[near] @ queries[i]
+                if len(near) > k:
+                    best = score >= np.partition(score, -k)[-k]
+                    near, score = near[best], score[best]
                 best = np.lexsort((ids[near], -score))[:k]
                 found.append(pd.DataFrame({"query_id": asking[i], key: ids[near[best]],
                                            "score": score[best]}))

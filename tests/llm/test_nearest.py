@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from pixelstats.llm.nearest import nearest_vectors
+from pixelstats.llm.nearest import in_enough, nearest_vectors
 
 
 def test_recall_and_order(spark):
@@ -39,3 +39,14 @@ def test_few_vectors(spark):
     assert [(r.query_id, r["rank"], r.vec_id, r.score) for r in sorted(
         out, key=lambda r: r["rank"])] == [(0, 1, 1, 1.0), (0, 2, 2, 1.0)]
     assert nearest_vectors(df.limit(0), df.limit(0)).collect() == []
+
+
+def test_members_of_enough_sets():
+    rng = np.random.default_rng(0)
+    for n in (1, 2, 3, 5, 96, 255):
+        bits = rng.random((n, 2, 128)) < 0.7
+        packed = np.packbits(bits, axis=2, bitorder="little").view(np.uint64)
+        for least in {1, max(1, n // 2), n}:
+            found = np.unpackbits(in_enough(packed, least).view(np.uint8), axis=1,
+                                  bitorder="little")
+            assert (found == (bits.sum(axis=0) >= least)).all()
