@@ -23,26 +23,21 @@ def frequent_lines(pages: DataFrame, host: Column, text: Column, max_share: floa
                    max_pages: int) -> DataFrame:
     """Per host, the keys of lines on more than ``max_pages`` pages and ``max_share`` of them.
 
-    A line counts once for each different companion, the line with the smallest key among the
-    other lines of the page. Copies and near copies of a page share their companions, so they
-    count about once and do not turn their own content into boilerplate.
+    Pages of a host with the same distinct lines in order are copies and count as one page, for the
+    line as for the total, so copies do not turn their own content into boilerplate.
 
     Returns ``host`` and ``keys``. The array is bounded: with n lines on an average page, at most
     n / ``max_share`` lines of a host can pass. Hosts without such lines are absent.
     """
     keys = F.array_distinct(F.array_compact(F.transform(lines(text), line_key)))
-    counted = pages.select(F.coalesce(host, F.lit("")).alias("host"), keys.alias("keys"))
-    least = F.slice(F.sort_array("keys"), 1, 2)
-    spread = (
-        counted.select("host", "keys", least.alias("least"))
-        .select("host", "least", F.explode("keys").alias("key"))
-        .select("host", "key", F.coalesce(F.when(F.get("least", F.lit(0)) != F.col("key"),
-                                                 F.get("least", F.lit(0)))
-                                          .otherwise(F.get("least", F.lit(1))),
-                                          F.lit(0)).alias("companion"))
+    counted = pages.select(F.coalesce(host, F.lit("")).alias("host"),
+                           F.coalesce(keys, F.array().cast("array<bigint>")).alias("keys"))
+    counted = counted.withColumn("page", F.xxhash64("keys"))
+    on_pages = (
+        counted.select("host", "page", F.explode("keys").alias("key"))
+        .groupBy("host", "key").agg(F.count_distinct("page").alias("pages"))
     )
-    on_pages = spread.groupBy("host", "key").agg(F.count_distinct("companion").alias("pages"))
-    totals = counted.groupBy("host").agg(F.count(F.lit(1)).alias("total"))
+    totals = counted.groupBy("host").agg(F.count_distinct("page").alias("total"))
     found = (
         on_pages.where(F.col("pages") > max_pages)
         .join(totals, "host")

@@ -61,7 +61,7 @@ def judge_documents(docs: DataFrame, text: str = "text", host: str = "source",
     """Judge every document by its own counts and by what is left without frequent lines.
 
     Lines found in more than ``max_documents`` documents of the host, and in more than
-    ``max_share`` of them, are removed (copies of a document count about once). A document is kept
+    ``max_share`` of them, are removed (copies of a document count once). A document is kept
     when it has ``min_words`` words, at most ``max_repeat_percent`` percent of them in repeated
     three-word windows, and still has the share ``min_left`` of its words after the removal.
 

@@ -37,6 +37,21 @@ def test_copies_of_a_page_keep_their_content(spark):
     assert {r.text for r in out.collect()} == {"alpha beta\ngamma delta\nepsilon"}
 
 
+def test_a_menu_of_many_lines_goes_from_every_page(spark):
+    rows = [(i, "\n".join([*(f"{h} menu {k}" for k in range(10)), f"{h} story {i}"]), h)
+            for h in map(str, range(12)) for i in range(100)]
+    out = drop_boilerplate(_pages(spark, rows), max_share=0.2)
+    assert {(r.source, r.doc_id, r.text) for r in out.collect()} == {
+        (h, i, f"{h} story {i}") for i, _, h in rows}
+
+
+def test_copies_count_once_in_the_total_too(spark):
+    rows = [(i, f"menu\nstory {i}", "a") for i in range(20)]
+    rows += [(100 + i, "alpha\nbeta", "a") for i in range(200)]
+    out = drop_boilerplate(_pages(spark, rows), max_share=0.5)
+    assert {r.text for r in out.collect()} == {"alpha\nbeta", *(f"story {i}" for i in range(20))}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert drop_boilerplate(empty).collect() == []
