@@ -70,14 +70,20 @@ class Block:
     text: str = ""
     label: bool | None = None
     leaning: bool = False
+    wrappers: tuple[int, ...] = ()  # elements around it, outermost first, that may mark it as around
+
+
+def _hidden(attributes: str) -> bool:
+    return any(name.lower() == "hidden" or name.lower() == "aria-hidden"
+               and value.strip("\"'").lower() == "true" for name, value in _MARKS.findall(attributes))
 
 
 def _marked(attributes: str) -> bool:
     """Whether an element's attributes say that it stands beside the article or is hidden."""
+    if _hidden(attributes):
+        return True
     for name, value in _MARKS.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name == "hidden" or name == "aria-hidden" and value.lower() == "true":
-            return True
         if name in ("class", "id", "role") and any(
                 w.lower() in _AROUND_WORDS for w in _WORD.findall(value)):
             return True
@@ -87,7 +93,8 @@ def _marked(attributes: str) -> bool:
 def blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, with white space made plain."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool, int]] = []  # name, whether around the article, article number
+    # Name, whether around the article, article number, wrappers.
+    open_tags: list[tuple[str, bool, int, tuple[int, ...]]] = []
     links, articles, last_break, at = 0, 0, -1, 0
     now = Block(0, False, False)
 
@@ -95,8 +102,8 @@ def blocks(html: str) -> list[Block]:
         now.text = " ".join("".join(now.pieces).split())
         if now.text:
             found.append(now)
-        top = open_tags[-1] if open_tags else ("", False, 0)
-        return Block(top[2], top[1], heading)
+        top = open_tags[-1] if open_tags else ("", False, 0, ())
+        return Block(top[2], top[1], heading, wrappers=top[3])
 
     def add(raw: str) -> None:
         if raw:
@@ -139,13 +146,17 @@ def blocks(html: str) -> list[Block]:
             else:
                 if name == "p" and open_tags and open_tags[-1][0] == "p":
                     open_tags.pop()
-                _, around, article = open_tags[-1] if open_tags else ("", False, 0)
+                _, around, article, wrappers = open_tags[-1] if open_tags else ("", False, 0, ())
                 if name in ("article", "main") and not article:
                     articles += 1
                     article = articles
-                around = around or name in _AROUND or name == "header" and not article or (
-                    name not in ("html", "body", "article", "main") and _marked(attributes))
-                open_tags.append((name, around, article))
+                whole = name in ("html", "body", "article", "main")
+                around = (around or name in _AROUND and name != "form"
+                          or name == "header" and not article
+                          or not whole and _hidden(attributes))
+                if not around and (name == "form" or not whole and _marked(attributes)):
+                    wrappers = (*wrappers, tag.start())
+                open_tags.append((name, around, article, wrappers))
                 now = close(name in _HEADINGS)
         elif closing and any(t[0] == name for t in open_tags):
             while open_tags.pop()[0] != name:
@@ -155,6 +166,33 @@ def blocks(html: str) -> list[Block]:
     return found
 
 
+def _unwrap(found: list[Block], rules: Rules) -> None:
+    """Decide which forms and elements with a marking class or id stand beside the article.
+
+    All do if there is an article without them. Otherwise the one with most of the article in it is
+    a wrapper of the page and no mark, and so on inwards. The article is the text in article and
+    main elements, or else all long text without many links; a wrapper then must also hold more
+    than half of the page's text.
+    """
+    article = [b for b in found if b.article and not b.around] or [
+        b for b in found if not b.around and len(b.text) > rules.long
+        and b.linked <= rules.most_links * len(b.text)]
+    total = sum(len(b.text) for b in found if not b.around)
+    while article and all(b.wrappers for b in article):
+        sizes: dict[int, int] = {}
+        for b in article:
+            sizes[b.wrappers[0]] = sizes.get(b.wrappers[0], 0) + len(b.text)
+        outer = max(sizes, key=sizes.__getitem__)
+        if not article[0].article and 2 * sum(
+                len(b.text) for b in found if b.wrappers[:1] == (outer,)) <= total:
+            break
+        for b in found:
+            if b.wrappers and b.wrappers[0] == outer:
+                b.wrappers = b.wrappers[1:]
+    for b in found:
+        b.around = b.around or bool(b.wrappers)
+
+
 def _first_pass(block: Block, rules: Rules) -> None:
     size = len(block.text)
     words = block.text.lower().split()
@@ -181,6 +219,7 @@ def main_text(html: str | None, rules: Rules = Rules()) -> str:
     text in it is text as a whole.
     """
     found = blocks(html or "")
+    _unwrap(found, rules)
     for b in found:
         _first_pass(b, rules)
     at, before, after = 0, {}, [None] * len(found)

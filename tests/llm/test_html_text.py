@@ -31,6 +31,18 @@ def test_page_without_article_element():
     assert main_text(html).split("\n\n") == ["Title", long, "Yes.", long]
 
 
+def test_wrappers_of_the_whole_page_are_no_marks():
+    long = (STORY * 8).strip()
+    beside = f'<div class="sidebar">{STORY * 3}</div><div id="comments"><p>{STORY * 3}</p></div>'
+    for page in (f'<div class="content-sidebar-wrap"><main><p>{long}</p></main>{beside}</div>',
+                 f'<div class="has-sidebar"><div>{long}</div>{beside}</div>',
+                 f'<form id="page"><div class="has-sidebar"><p>{long}</p></div>{beside}</form>'):
+        assert main_text(f"<body>{page}<footer>{long}</footer></body>") == long
+    short = [f"<p>{STORY}{n}</p>" for n in range(9)]
+    notice = f'<div id="cookie-notice">{long}</div>'
+    assert long not in main_text("".join(short) + notice)
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<", "<p", "<!--", "<script>x")] == [
         "", "", "", "", "", ""]
