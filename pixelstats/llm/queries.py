@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelstats.llm.fill_in_middle import fill_in_middle, restored
 from pixelstats.llm.html_text import extract_text
 from pixelstats.llm.line_dedup import drop_boilerplate
 from pixelstats.llm.lm_scoring import score_documents
@@ -88,3 +89,12 @@ def documents_with_repeated_passages(spark: SparkSession, tables_dir: str) -> Da
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language model's log probability of every document."""
     return score_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as fill-in-the-middle texts: digests of each, and of the text it gives back."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return fill_in_middle(docs).select(
+        "document.doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
