@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pixelstats.llm.collocations import collocations
 from pixelstats.llm.fill_in_middle import fill_in_middle, restored
 from pixelstats.llm.html_text import extract_text
 from pixelstats.llm.line_dedup import drop_boilerplate
@@ -98,3 +99,8 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "document.doc_id", "n", "form", "prefix_chars", "middle_chars",
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language in the documents."""
+    return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
