@@ -13,6 +13,7 @@ only by letting a phrase through, which an exact join then takes out.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ TEXT_BYTES = 1 << 22
 _BREAK = b"\xff"  # not a byte of any UTF-8 text
 _PLAIN = bytes(c + 32 if 65 <= c <= 90 else 10 if c in b".,;:!?\n\x0b\x0c\r" else c
                for c in range(256))
-_COUNTS = "lang string, words int, phrase string, hash long, n long"
+_COUNTS = "lang string, words int, phrase string, n long"
 
 
 class _Numbers(dict):
@@ -113,25 +114,25 @@ def _count_chunk(known: list, words: np.ndarray, singles: bool, max_words: int,
     of_word = np.fromiter((xxhash.xxh64_intdigest(w, xxhash.xxh32_intdigest(x)) for x, w in known),
                           np.uint64, len(known))
 
-    def rows(places: np.ndarray, length: int, hashes: np.ndarray, n: np.ndarray):
+    def rows(places: np.ndarray, length: int, n: np.ndarray):
         for a in range(0, len(places), 1 << 18):
             at = places[a:a + (1 << 18)]
             phrase = [word.take(pa.array(words[at + j])) for j in range(length)]
             text = pc.binary_join_element_wise(*phrase, b" ") if length > 1 else phrase[0]
             yield pa.RecordBatch.from_arrays(
                 [lang.take(pa.array(words[at])), pa.array(np.full(len(at), length, np.int32)),
-                 text.cast(pa.string()), pa.array(hashes[a:a + len(at)].view(np.int64)),
-                 pa.array(n[a:a + len(at)])], ["lang", "words", "phrase", "hash", "n"])
+                 text.cast(pa.string()), pa.array(n[a:a + len(at)])],
+                ["lang", "words", "phrase", "n"])
 
     if singles:
         real, starts, n = np.unique(words, return_index=True, return_counts=True)
         real, starts, n = (x[real > 0] for x in (real, starts, n))
-        yield from rows(starts, 1, of_word[real], n)
+        yield from rows(starts, 1, n)
         langs, code = np.unique(np.array([x for x, _ in known])[real], return_inverse=True)
         totals = np.bincount(code, n).astype(np.int64)
         yield pa.RecordBatch.from_pydict(
             {"lang": langs.tolist(), "words": pa.array([0] * len(langs), pa.int32()),
-             "phrase": [""] * len(langs), "hash": [0] * len(langs), "n": totals})
+             "phrase": [""] * len(langs), "n": totals})
     if frequent is None:
         return
     last = of_word[words]
@@ -146,19 +147,33 @@ def _count_chunk(known: list, words: np.ndarray, singles: bool, max_words: int,
         hashes = _joined_hash(hashes[both], last[starts + length - 1])
         if not len(starts):
             return
-        counted, n = _distinct(words, starts[active], length) if active.any() else (
-            np.empty(0, np.int64), np.empty(0, np.int64))
-        yield from rows(counted, length, hashes[np.searchsorted(starts, counted)], n)
+        if active.any():
+            counted, n = _distinct(words, starts[active], length)
+            yield from rows(counted, length, n)
         keep = _listed(frequent, hashes)
         starts, hashes = starts[keep], hashes[keep]
         is_fresh = _listed(fresh, hashes)
 
 
+def _phrase_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = np.empty(batch.num_rows, np.uint64)
+        for i, (lang, phrase) in enumerate(zip(*(c.to_pylist() for c in batch.columns))):
+            seed = xxhash.xxh32_intdigest(lang)
+            words = [xxhash.xxh64_intdigest(w, seed) for w in phrase.split(" ")]
+            value = np.array(words[:1], np.uint64)
+            for w in words[1:]:
+                value = _joined_hash(value, np.uint64(w))
+            found[i] = value[0]
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["hash"])
+
+
 def _bit_field(phrases: DataFrame, bits: int) -> np.ndarray:
     """A field of ``bits`` bits with two set for each phrase; its size does not grow with them."""
     places = F.explode(F.array(*[
         F.shiftrightunsigned("hash", s).bitwiseAND(F.lit(bits - 1)) for s in (0, 32)]))
-    found = phrases.select(places.alias("place")).groupBy(
+    hashes = phrases.select("lang", "phrase").mapInArrow(_phrase_hashes, "hash long")
+    found = hashes.select(places.alias("place")).groupBy(
         F.shiftright("place", 6).alias("at")).agg(
         F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits")).toArrow()
     field = np.zeros(bits // 64, np.uint64)
@@ -166,6 +181,10 @@ def _bit_field(phrases: DataFrame, bits: int) -> np.ndarray:
     return field
 
 
+def _all(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionAll, tables)
+
+
 def _part(phrase: str, first: int, n: Column | int | None = None) -> Column:
     """Words of a phrase from the given one (counted from 1), ``n`` of them or all that follow."""
     w = F.split(phrase, " ", -1)
@@ -176,6 +195,9 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
                   max_words: int = 4, shards: int = 4, filter_bits: int = 1 << 26) -> DataFrame:
     """Exact counts of all phrases that occur at least ``min_count`` times in a language.
 
+    A phrase that frequent has an even share of ``min_count`` in at least one shard. Each shard's
+    counts are therefore stored once, and only phrases with such a share are added up over shards.
+
     Returns ``lang``, ``words`` (the length; 0 for the row that holds the language's word total),
     ``phrase`` and ``n``.
     """
@@ -186,66 +208,75 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
                  (F.monotonically_increasing_id() % shards).alias("shard"))
      .write.option("compression", "zstd").partitionBy("shard").parquet(folder))
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
+    share = -(-min_count // shards)
 
-    def known(tables: list[DataFrame]) -> DataFrame:
-        out = tables[0]
-        for t in tables[1:]:
-            out = out.unionAll(t)
-        return out
-
-    tables: list[DataFrame] = []
+    counted: list[DataFrame] = []  # by step: the phrases of one shard
+    frequent: list[DataFrame] = []  # by step: phrases that became frequent, or whose count is whole
+    fields: list[np.ndarray] = []  # by step: the phrases that became frequent
     step, last_step = 0, shards - 1
     while step <= last_step:
-        fields = frequent = None
+        known = None
         if step:
-            frequent = known([t.where(F.col("since") == i) for i, t in enumerate(tables)])
-            part = frequent.where(F.col("words").between(1, max_words - 1))
-            every = _bit_field(part, filter_bits)
-            fresh = every if step <= shards else _bit_field(
-                part.where(F.col("since") >= step - shards), filter_bits)
-            fields = spark.sparkContext.broadcast((every, fresh))
-
-        def count(batches, singles=step < shards, fields=fields):
+            every = np.bitwise_or.reduce(fields)
+            known = spark.sparkContext.broadcast(
+                (every, every if step <= shards else np.bitwise_or.reduce(fields[-shards:])))
+
+        def count(batches, singles=step < shards, known=known):
             for chunk in _chunks(batches):
                 yield from _count_chunk(*chunk, singles, max_words,
-                                        *(fields.value if fields else (None, None)))
+                                        *(known.value if known else (None, None)))
 
         found = dealt.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             count, _COUNTS)
-        now = found.withColumn("start", F.lit(0)) if step == 0 else _started(
-            found, frequent, step, shards)
-        now = now.withColumn("since", F.lit(None).cast("int"))
+        starts = F.lit(0)
         if step:
-            now = now.unionAll(tables[-1].where(F.col("start") + shards > step))
-        merged = now.groupBy("lang", "words", "phrase", "hash", "start").agg(
-            F.sum("n").alias("n"), F.min("since").alias("since"))
-        merged = merged.withColumn("since", F.coalesce(
-            "since", F.when(F.col("n") >= min_count, F.lit(step))))
-        is_open = F.col("start") + shards > step + 1
-        tables.append(stage(merged.where(is_open | (F.col("n") >= min_count)).select(
-            "lang", "words", "phrase", "hash", "n", "start", "since"), "phrase-counts"))
-        grows = (F.col("since") == step) & F.col("words").between(1, max_words - 1)
-        if not tables[-1].where(grows).isEmpty():
+            found = _started(found, _all([t.where("fresh") for t in frequent]), step, shards)
+            starts = F.max("start")
+        now = found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"),
+                                                           starts.alias("start"))
+        path = new_scratch_folder(spark, "phrase-counts")
+        (now.withColumn("often", F.col("n") >= share)
+         .write.option("compression", "zstd").partitionBy("often").parquet(path))
+        counted.append(spark.read.schema(f"{_COUNTS}, start int, often boolean").parquet(path))
+
+        cycle = range(max(0, step + 1 - shards), step + 1)
+        often = _all([counted[i].where("often").select("lang", "phrase") for i in cycle])
+        parts = _all([counted[i].withColumn("before", F.col("n") if i < step else F.lit(0))
+                      for i in cycle])
+        whole_count = F.col("start") + (shards - 1) == step
+        frequent.append(stage(
+            parts.join(often, ["lang", "phrase"], "left_semi")
+            .groupBy("lang", "words", "phrase", "start")
+            .agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
+            .where(F.col("n") >= min_count)
+            .select("lang", "words", "phrase", "n", F.lit(step).alias("since"),
+                    (F.col("before") < min_count).alias("fresh"), whole_count.alias("done"))
+            .where("fresh or done"), "frequent-phrases"))
+        fields.append(_bit_field(
+            frequent[-1].where("fresh").where(F.col("words").between(1, max_words - 1)),
+            filter_bits))
+        if fields[-1].any():
             last_step = max(last_step, step + shards)
-        if fields:
-            fields.unpersist()
+        if known:
+            known.unpersist()
         step += 1
-    return known([t.where((F.col("start") + (shards - 1) == i) & (F.col("n") >= min_count))
-                  for i, t in enumerate(tables)]).select("lang", "words", "phrase", "n")
+    return _all([t.where("done") for t in frequent]).select("lang", "words", "phrase", "n")
 
 
 def _started(found: DataFrame, frequent: DataFrame, step: int, shards: int) -> DataFrame:
     """Counts of one shard with the step from which each phrase is counted, for those that are."""
-    parts = frequent.select("lang", F.col("phrase").alias("part"), "since")
+    parts = frequent.where("words > 0").select("lang", F.col("phrase").alias("part"), "since")
     long = found.where("words > 1").withColumn("head", F.expr(
         "substring_index(phrase, ' ', words - 1)")).withColumn(
         "tail", F.expr("substr(phrase, locate(' ', phrase) + 1)"))
     for name in ("head", "tail"):
         one = parts.select("lang", F.col("part").alias(name), F.col("since").alias(f"{name}_since"))
         long = long.join(one, ["lang", name])
-    long = long.withColumn("start", F.greatest("head_since", "tail_since") + 1)
-    return found.where("words < 2").withColumn("start", F.lit(0)).unionAll(
-        long.where(F.col("start") + shards > step).select(*found.columns, "start"))
+    long = long.withColumn("start", F.greatest("head_since", "tail_since") + 1).where(
+        F.col("start") + shards > step).select(*found.columns, "start")
+    if step >= shards:
+        return long
+    return found.where("words < 2").withColumn("start", F.lit(0)).unionAll(long)
 
 
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = 30,
