@@ -13,7 +13,6 @@ only by letting a phrase through, which an exact join then takes out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -181,10 +180,6 @@ def _bit_field(phrases: DataFrame, bits: int) -> np.ndarray:
     return field
 
 
-def _all(tables: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionAll, tables)
-
-
 def _part(phrase: str, first: int, n: Column | int | None = None) -> Column:
     """Words of a phrase from the given one (counted from 1), ``n`` of them or all that follow."""
     w = F.split(phrase, " ", -1)
@@ -192,11 +187,12 @@ def _part(phrase: str, first: int, n: Column | int | None = None) -> Column:
 
 
 def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = 30,
-                  max_words: int = 4, shards: int = 4, filter_bits: int = 1 << 26) -> DataFrame:
+                  max_words: int = 4, shards: int = 2, filter_bits: int = 1 << 26) -> DataFrame:
     """Exact counts of all phrases that occur at least ``min_count`` times in a language.
 
-    A phrase that frequent has an even share of ``min_count`` in at least one shard. Each shard's
-    counts are therefore stored once, and only phrases with such a share are added up over shards.
+    Each scan of a shard adds its counts to those of the phrases still being counted and writes
+    both: phrases that were rare at the end of their cycle are left out. More shards let longer
+    phrases start earlier, but rare phrases are then carried along more often.
 
     Returns ``lang``, ``words`` (the length; 0 for the row that holds the language's word total),
     ``phrase`` and ``n``.
@@ -208,10 +204,12 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
                  (F.monotonically_increasing_id() % shards).alias("shard"))
      .write.option("compression", "zstd").partitionBy("shard").parquet(folder))
     dealt = spark.read.schema("lang string, text string, shard int").parquet(folder)
-    share = -(-min_count // shards)
+    path = new_scratch_folder(spark, "phrase-counts")
+
+    def counted() -> DataFrame:
+        return spark.read.schema(
+            f"{_COUNTS}, start int, step int, fresh boolean, done boolean").parquet(path)
 
-    counted: list[DataFrame] = []  # by step: the phrases of one shard
-    frequent: list[DataFrame] = []  # by step: phrases that became frequent, or whose count is whole
     fields: list[np.ndarray] = []  # by step: the phrases that became frequent
     step, last_step = 0, shards - 1
     while step <= last_step:
@@ -228,60 +226,53 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
 
         found = dealt.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             count, _COUNTS)
-        starts = F.lit(0)
         if step:
-            found = _started(found, _all([t.where("fresh") for t in frequent]), step, shards)
-            starts = F.max("start")
-        now = found.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"),
-                                                           starts.alias("start"))
-        path = new_scratch_folder(spark, "phrase-counts")
-        (now.withColumn("often", F.col("n") >= share)
-         .write.option("compression", "zstd").partitionBy("often").parquet(path))
-        counted.append(spark.read.schema(f"{_COUNTS}, start int, often boolean").parquet(path))
-
-        cycle = range(max(0, step + 1 - shards), step + 1)
-        often = _all([counted[i].where("often").select("lang", "phrase") for i in cycle])
-        parts = _all([counted[i].withColumn("before", F.col("n") if i < step else F.lit(0))
-                      for i in cycle])
-        whole_count = F.col("start") + (shards - 1) == step
-        frequent.append(stage(
-            parts.join(often, ["lang", "phrase"], "left_semi")
-            .groupBy("lang", "words", "phrase", "start")
-            .agg(F.sum("n").alias("n"), F.sum("before").alias("before"))
-            .where(F.col("n") >= min_count)
-            .select("lang", "words", "phrase", "n", F.lit(step).alias("since"),
-                    (F.col("before") < min_count).alias("fresh"), whole_count.alias("done"))
-            .where("fresh or done"), "frequent-phrases"))
+            found = _started(found, counted().where("fresh"), step, shards)
+        else:
+            found = found.withColumn("start", F.lit(0))
+        found = found.withColumn("before", F.lit(0).cast("long"))
+        if step:
+            carried = counted().where((F.col("step") == step - 1) & ~F.col("done"))
+            found = found.unionByName(carried.select(
+                "lang", "words", "phrase", "n", "start", F.col("n").alias("before")))
+        now = found.groupBy("lang", "words", "phrase").agg(
+            F.sum("n").alias("n"), F.max("start").alias("start"), F.sum("before").alias("before"))
+        often = F.col("n") >= min_count
+        now = now.select("lang", "words", "phrase", "n", "start",
+                         (often & (F.col("before") < min_count)).alias("fresh"),
+                         (F.col("start") + (shards - 1) == step).alias("done"))
+        (now.where(often | ~F.col("done")).write.option("compression", "zstd")
+         .partitionBy("fresh", "done").parquet(f"{path}/step={step}"))
         fields.append(_bit_field(
-            frequent[-1].where("fresh").where(F.col("words").between(1, max_words - 1)),
-            filter_bits))
+            counted().where((F.col("step") == step) & F.col("fresh")
+                            & F.col("words").between(1, max_words - 1)), filter_bits))
         if fields[-1].any():
             last_step = max(last_step, step + shards)
         if known:
             known.unpersist()
         step += 1
-    return _all([t.where("done") for t in frequent]).select("lang", "words", "phrase", "n")
+    return counted().where("done").select("lang", "words", "phrase", "n")
 
 
 def _started(found: DataFrame, frequent: DataFrame, step: int, shards: int) -> DataFrame:
     """Counts of one shard with the step from which each phrase is counted, for those that are."""
-    parts = frequent.where("words > 0").select("lang", F.col("phrase").alias("part"), "since")
-    long = found.where("words > 1").withColumn("head", F.expr(
-        "substring_index(phrase, ' ', words - 1)")).withColumn(
-        "tail", F.expr("substr(phrase, locate(' ', phrase) + 1)"))
+    parts = frequent.where("words > 0").select("lang", F.col("phrase").alias("part"), "step")
+    is_long = F.col("words") > 1
+    found = found.withColumn("head", F.when(is_long, F.expr(
+        "substring_index(phrase, ' ', words - 1)"))).withColumn("tail", F.when(is_long, F.expr(
+            "substr(phrase, locate(' ', phrase) + 1)")))
     for name in ("head", "tail"):
-        one = parts.select("lang", F.col("part").alias(name), F.col("since").alias(f"{name}_since"))
-        long = long.join(one, ["lang", name])
-    long = long.withColumn("start", F.greatest("head_since", "tail_since") + 1).where(
-        F.col("start") + shards > step).select(*found.columns, "start")
-    if step >= shards:
-        return long
-    return found.where("words < 2").withColumn("start", F.lit(0)).unionAll(long)
+        one = parts.select("lang", F.col("part").alias(name), F.col("step").alias(f"{name}_step"))
+        found = found.join(one, ["lang", name], "left")
+    both = F.col("head_step").isNotNull() & F.col("tail_step").isNotNull()
+    start = F.when(is_long, F.greatest("head_step", "tail_step") + 1).otherwise(0)
+    return found.where(~is_long | both).withColumn("start", start).where(
+        F.col("start") + shards > step).select("lang", "words", "phrase", "n", "start")
 
 
 def collocations(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = 30,
                  max_words: int = 4, per_language: int = 2000, contained_percent: int = 80,
-                 shards: int = 4) -> DataFrame:
+                 shards: int = 2) -> DataFrame:
     """The strongest phrases of two to ``max_words`` words of each language.
 
     Texts are lower-cased (A-Z) and cut into pieces at stops and line ends; phrases lie within a
