@@ -19,6 +19,7 @@ from pixelstats.llm.passages import repeated_passages
 from pixelstats.llm.quality import judge_documents
 from pixelstats.llm.simhash import near_duplicates
 from pixelstats.llm.token_files import read_token_folder, write_token_folder
+from pixelstats.llm.toxicity import judge_toxicity, train_toxicity
 from pixelstats.session import new_scratch_folder
 from pixelstats.sources.tables import read_table
 
@@ -104,3 +105,14 @@ def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of every language in the documents."""
     return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, by a model that has not seen the labels of a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    judged = judge_toxicity(docs, train_toxicity(docs, labels.where(~held_out)))
+    return judged.select("document.doc_id", "score", "toxic").select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic")

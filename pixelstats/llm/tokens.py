@@ -22,7 +22,7 @@ _encoders: dict[tuple[int, int], Encoder] = {}
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them."""
 
-    def __init__(self, definition: str, remembered: int = 1_000_000):
+    def __init__(self, definition: str, remembered: int = 200_000):
         self.tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
