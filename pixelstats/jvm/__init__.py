@@ -1,13 +1,18 @@
 """JVM-side image codec UDFs.
 
 Spark has no built-in function that decodes a binary column of image files, so the library ships
-``ImageCodec.java``: two thin UDFs over the JDK's ``javax.imageio`` readers and writers, the same
-codecs Spark's ``image`` data source relies on. :func:`register_image_codec` compiles the source
+``ImageCodec.java`` and ``ColourCounter.java``: thin UDFs over the JDK's ``javax.imageio`` readers and
+writers, the same codecs Spark's ``image`` data source relies on. :func:`register_image_codec` compiles the source
 once per driver process with ``javac`` against Spark's own jars, adds the jar to the session (which
 ships it to every executor) and registers the SQL functions:
 
 ``pixelstats_decode(content binary)``
     ``struct<format string, width int, height int, rgb binary, reason string>``
+``pixelstats_count(content binary, quantised boolean)``
+    ``struct<format string, width int, height int, reason string, colours array<int>,
+    pixels array<bigint>>``
+``pixelstats_subject(content binary, quantised boolean)``
+    the same, without the pixels of the background
 ``pixelstats_encode(width int, height int, rgb binary, format string)``
     ``binary``
 
@@ -25,8 +30,10 @@ import threading
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -34,6 +41,8 @@ from pyspark.sql.types import (
 
 DECODE_FUNCTION = "pixelstats_decode"
 ENCODE_FUNCTION = "pixelstats_encode"
+COUNT_FUNCTION = "pixelstats_count"
+SUBJECT_FUNCTION = "pixelstats_subject"
 
 DECODED_TYPE = StructType(
     [
@@ -45,8 +54,21 @@ DECODED_TYPE = StructType(
     ]
 )
 
-_SOURCE = os.path.join(os.path.dirname(__file__), "ImageCodec.java")
-_CLASS = "pixelstats.jvm.ImageCodec"
+COUNTED_TYPE = StructType(
+    [
+        StructField("format", StringType()),
+        StructField("width", IntegerType()),
+        StructField("height", IntegerType()),
+        StructField("reason", StringType()),
+        StructField("colours", ArrayType(IntegerType(), False)),
+        StructField("pixels", ArrayType(LongType(), False)),
+    ]
+)
+
+_SOURCES = [os.path.join(os.path.dirname(__file__), name)
+            for name in ("ImageCodec.java", "ColourCounter.java")]
+_CODEC = "pixelstats.jvm.ImageCodec"
+_COUNTER = "pixelstats.jvm.ColourCounter"
 _lock = threading.Lock()
 _built_jar: str | None = None
 _registered: set[int] = set()
@@ -59,7 +81,7 @@ def _spark_jars_dir() -> str:
 
 
 def build_codec_jar() -> str:
-    """Compile ImageCodec.java into a jar in a fresh driver-side folder; return its path."""
+    """Compile the Java sources into a jar in a fresh driver-side folder; return its path."""
     global _built_jar
     with _lock:
         if _built_jar and os.path.exists(_built_jar):
@@ -75,7 +97,7 @@ def build_codec_jar() -> str:
         os.makedirs(classes)
         classpath = os.pathsep.join(glob.glob(os.path.join(_spark_jars_dir(), "*.jar")))
         subprocess.run(
-            ["javac", "-nowarn", "--release", "17", "-cp", classpath, "-d", classes, _SOURCE],
+            ["javac", "-nowarn", "--release", "17", "-cp", classpath, "-d", classes, *_SOURCES],
             check=True,
             capture_output=True,
         )
@@ -92,6 +114,8 @@ def register_image_codec(spark: SparkSession) -> None:
         return
     jar = spark.conf.get("spark.pixelstats.codecJar", None) or build_codec_jar()
     spark.sql(f"ADD JAR '{jar}'")
-    spark.udf.registerJavaFunction(DECODE_FUNCTION, _CLASS + "$Decode", DECODED_TYPE)
-    spark.udf.registerJavaFunction(ENCODE_FUNCTION, _CLASS + "$Encode", BinaryType())
+    spark.udf.registerJavaFunction(DECODE_FUNCTION, _CODEC + "$Decode", DECODED_TYPE)
+    spark.udf.registerJavaFunction(ENCODE_FUNCTION, _CODEC + "$Encode", BinaryType())
+    spark.udf.registerJavaFunction(COUNT_FUNCTION, _COUNTER + "$Count", COUNTED_TYPE)
+    spark.udf.registerJavaFunction(SUBJECT_FUNCTION, _COUNTER + "$Subject", COUNTED_TYPE)
     _registered.add(key)

@@ -187,12 +187,14 @@ def _part(phrase: str, first: int, n: Column | int | None = None) -> Column:
 
 
 def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_count: int = 30,
-                  max_words: int = 4, shards: int = 2, filter_bits: int = 1 << 26) -> DataFrame:
+                  max_words: int = 4, shards: int = 2, filter_bits: int = 1 << 26,
+                  broadcast_phrases: int = 1_000_000) -> DataFrame:
     """Exact counts of all phrases that occur at least ``min_count`` times in a language.
 
     Each scan of a shard adds its counts to those of the phrases still being counted and writes
     both: phrases that were rare at the end of their cycle are left out. More shards let longer
-    phrases start earlier, but rare phrases are then carried along more often.
+    phrases start earlier, but rare phrases are then carried along more often. Frequent phrases go
+    to every task while there are at most ``broadcast_phrases``; more are joined by a shuffle.
 
     Returns ``lang``, ``words`` (the length; 0 for the row that holds the language's word total),
     ``phrase`` and ``n``.
@@ -227,7 +229,10 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
         found = dealt.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
             count, _COUNTS)
         if step:
-            found = _started(found, counted().where("fresh"), step, shards)
+            parts = counted().where(F.col("fresh") & F.col("words").between(1, max_words - 1))
+            if parts.count() <= broadcast_phrases:
+                parts = F.broadcast(parts)
+            found = _started(found, parts, step, shards)
         else:
             found = found.withColumn("start", F.lit(0))
         found = found.withColumn("before", F.lit(0).cast("long"))
@@ -256,13 +261,13 @@ def phrase_counts(docs: DataFrame, lang: str = "lang", text: str = "text", min_c
 
 def _started(found: DataFrame, frequent: DataFrame, step: int, shards: int) -> DataFrame:
     """Counts of one shard with the step from which each phrase is counted, for those that are."""
-    parts = frequent.where("words > 0").select("lang", F.col("phrase").alias("part"), "step")
     is_long = F.col("words") > 1
     found = found.withColumn("head", F.when(is_long, F.expr(
         "substring_index(phrase, ' ', words - 1)"))).withColumn("tail", F.when(is_long, F.expr(
             "substr(phrase, locate(' ', phrase) + 1)")))
     for name in ("head", "tail"):
-        one = parts.select("lang", F.col("part").alias(name), F.col("step").alias(f"{name}_step"))
+        one = frequent.select(
+            "lang", F.col("phrase").alias(name), F.col("step").alias(f"{name}_step"))
         found = found.join(one, ["lang", name], "left")
     both = F.col("head_step").isNotNull() & F.col("tail_step").isNotNull()
     start = F.when(is_long, F.greatest("head_step", "tail_step") + 1).otherwise(0)

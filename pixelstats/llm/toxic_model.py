@@ -100,7 +100,7 @@ class ToxicModel:
         strongest = np.full((len(starts), len(self.weights)), -np.inf, np.float32)
         # A text's windows start at its words and at the first row of its padding.
         cuts = np.stack((starts, np.append(starts[1:], len(rows)) - PAD + 1), axis=1).ravel()
-        for a in range(0, len(rows), BLOCK_WORDS):
+        for a in range(0, len(rows) - PAD + 1, BLOCK_WORDS):
             found = self._responses(self._embedded(rows[a:a + BLOCK_WORDS + PAD - 1]))
             inner = cuts[np.searchsorted(cuts, a, "right"):np.searchsorted(cuts, a + len(found))]
             part = np.concatenate(([a], inner))

@@ -1,9 +1,10 @@
-"""Per-image colour histograms: decode in the JVM, count in Arrow batches.
+"""Per-image colour histograms, counted in the JVM while the image is decoded.
 
-The plan is ``scan -> pixelstats_decode (JVM) -> mapInArrow (NumPy bincount/unique)``. Each image
-is counted where it is decoded, so what leaves the task is at most one row per image and colour
-(4,096 per image when quantised), never a row per pixel. Everything after the histogram is
-built-in column expressions and partial/final aggregation.
+The plan is ``scan -> pixelstats_count -> inline``. Images are decoded in strips, so memory does not
+grow with their size, and what leaves the function is at most one entry per colour (4,096 when
+quantised), never a raster. Everything after the histogram is built-in column expressions and
+partial/final aggregation. Images that were decoded elsewhere (``rasters``) are counted by an Arrow
+kernel instead.
 
 Histogram rows: ``image_path string, colour int, pixel_count bigint, image_pixels bigint,
 reason string``. A readable image gives one row per colour with ``reason`` null and
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     IntegerType,
@@ -28,7 +29,7 @@ from pyspark.sql.types import (
 )
 
 from pixelstats.functions.colour import QUANTISE_MASK
-from pixelstats.jvm import DECODE_FUNCTION
+from pixelstats.jvm import COUNT_FUNCTION, DECODE_FUNCTION
 from pixelstats.session import prepare
 from pixelstats.sources.corpus import rebalance_images
 
@@ -191,13 +192,34 @@ def pixel_rows_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
                 )
 
 
+def once(call: str) -> Column:
+    """The result of a costly function call, computed once however often it is used later.
+
+    Catalyst copies a plain expression into every filter and projection that uses it, but not one
+    that a generator yields.
+    """
+    return F.explode(F.array(F.expr(call)))
+
+
+def counted_images(
+    corpus: DataFrame, quantise: bool = True, carry: tuple[str, ...] = (),
+    function: str = COUNT_FUNCTION,
+) -> DataFrame:
+    """Decode and count each file once: image_path, format, width, height, reason, and the arrays
+    ``colours`` (packed, ascending) and ``pixels``, with the ``carry`` columns unchanged."""
+    prepare(corpus.sparkSession)
+    files = rebalance_images(corpus.select("image_path", "content", *carry))
+    call = f"{function}(content, {str(quantise).lower()})"
+    return files.select("image_path", *carry, once(call).alias("d")).select(
+        "image_path", *carry, "d.*")
+
+
 def decoded_pixels(corpus: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode ``content`` in the JVM: image_path, data (RGB bytes), layout, width, height,
     format, reason, and the ``carry`` columns unchanged."""
     prepare(corpus.sparkSession)
-    d = F.expr(f"{DECODE_FUNCTION}(content)")
     files = rebalance_images(corpus.select("image_path", "content", *carry))
-    return files.select("image_path", d.alias("d"), *carry).select(
+    return files.select("image_path", once(f"{DECODE_FUNCTION}(content)").alias("d"), *carry).select(
         *carry,
         "image_path",
         F.col("d.rgb").alias("data"),
@@ -256,7 +278,13 @@ def colour_histogram(
     corpus: DataFrame, quantise: bool = True, carry: tuple[str, ...] = ()
 ) -> DataFrame:
     """Histogram rows of a corpus (``image_path``, ``content``, ``*carry``), rejects included."""
-    return histogram_of(decoded_pixels(corpus, carry), quantise, carry)
+    images = counted_images(corpus, quantise, carry)
+    per_colour = F.inline_outer(F.arrays_zip("colours", "pixels")).alias("colour", "pixel_count")
+    total = F.coalesce(F.col("width").cast("bigint") * F.col("height"), F.lit(0).cast("bigint"))
+    return images.select("image_path", total.alias("image_pixels"), "reason", *carry,
+                         per_colour).select(
+        "image_path", "colour", F.coalesce("pixel_count", F.lit(0)).alias("pixel_count"),
+        "image_pixels", "reason", *carry)
 
 
 def readable(histogram: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pixelstats.functions.colour import hex_colour, rgb_label
 from pixelstats.operators import coverage as cov
 from pixelstats.operators import sinks
-from pixelstats.operators.histogram import colour_histogram, decoded_pixels
+from pixelstats.operators.histogram import colour_histogram, counted_images
 from pixelstats.plans.analyse import analyse_images as run_analysis
 from pixelstats.session import new_scratch_folder
 from pixelstats.sources.corpus import (
@@ -54,7 +54,7 @@ def read_image_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every listed file decoded by its content: format, width, height, decoded."""
     files = image_files(spark, tables_dir).select(F.col("path").alias("image_path"), "content")
-    d = decoded_pixels(files)
+    d = counted_images(files)
     return d.select(
         "image_path",
         "format",
@@ -66,7 +66,7 @@ def decode_images(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def image_total_pixels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Width, height and width * height of each readable corpus file's first frame."""
-    d = decoded_pixels(corpus(spark, tables_dir).select("image_path", "content"))
+    d = counted_images(corpus(spark, tables_dir).select("image_path", "content"))
     return d.where(F.col("reason").isNull()).select(
         "image_path",
         "width",
