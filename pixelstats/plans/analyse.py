@@ -59,37 +59,41 @@ def analyse_images(
     if output_path is None:
         return derive(histogram, top_k)
 
-    spark = corpus.sparkSession
-    staging = new_scratch_folder(spark, "histogram")
+    staging = new_scratch_folder(corpus.sparkSession, "histogram")
     histogram.write.parquet(staging)
     try:
-        staged = spark.read.parquet(staging)
-        tables = derive(staged, top_k)
-        if staged.isEmpty():
-            return Analysis(
-                global_colours=_empty_like(tables.global_colours),
-                per_image_stats=_empty_like(tables.per_image_stats),
-                detailed_colours=_empty_like(tables.detailed_colours),
-                rejected_images=_empty_like(tables.rejected_images),
-                report=_empty_like(tables.report),
-                written=False,
-            )
-        sinks.write_detailed_colours(tables.detailed_colours, output_path)
-        sinks.write_per_image_stats(tables.per_image_stats, output_path)
-        sinks.write_global_colours(tables.global_colours, output_path)
-        sinks.write_rejected_images(tables.rejected_images, output_path)
-        written_global = sinks.read_result(spark, output_path, sinks.GLOBAL_COLOURS)
-        sinks.write_report(cov.top_colours_report(written_global, top_k), output_path)
+        return save(corpus.sparkSession.read.parquet(staging), output_path, top_k)
+    finally:
+        remove_own_folder(corpus.sparkSession, staging)
+
+
+def save(staged: DataFrame, output_path: str, top_k: int = 10) -> Analysis:
+    """Write all result tables of a stored histogram, or nothing if it covers no files."""
+    spark = staged.sparkSession
+    tables = derive(staged, top_k)
+    if staged.isEmpty():
         return Analysis(
-            global_colours=written_global,
-            per_image_stats=sinks.read_result(spark, output_path, sinks.PER_IMAGE_STATS),
-            detailed_colours=sinks.read_result(spark, output_path, sinks.DETAILED_COLOURS),
-            rejected_images=sinks.read_result(spark, output_path, sinks.REJECTED_IMAGES),
-            report=sinks.read_result(spark, output_path, sinks.REPORT),
-            written=True,
+            global_colours=_empty_like(tables.global_colours),
+            per_image_stats=_empty_like(tables.per_image_stats),
+            detailed_colours=_empty_like(tables.detailed_colours),
+            rejected_images=_empty_like(tables.rejected_images),
+            report=_empty_like(tables.report),
+            written=False,
         )
-    finally:
-        remove_own_folder(spark, staging)
+    sinks.write_detailed_colours(tables.detailed_colours, output_path)
+    sinks.write_per_image_stats(tables.per_image_stats, output_path)
+    sinks.write_global_colours(tables.global_colours, output_path)
+    sinks.write_rejected_images(tables.rejected_images, output_path)
+    written_global = sinks.read_result(spark, output_path, sinks.GLOBAL_COLOURS)
+    sinks.write_report(cov.top_colours_report(written_global, top_k), output_path)
+    return Analysis(
+        global_colours=written_global,
+        per_image_stats=sinks.read_result(spark, output_path, sinks.PER_IMAGE_STATS),
+        detailed_colours=sinks.read_result(spark, output_path, sinks.DETAILED_COLOURS),
+        rejected_images=sinks.read_result(spark, output_path, sinks.REJECTED_IMAGES),
+        report=sinks.read_result(spark, output_path, sinks.REPORT),
+        written=True,
+    )
 
 
 def _empty_like(df: DataFrame) -> DataFrame:

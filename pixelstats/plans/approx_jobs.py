@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pixelstats.functions.colour import hex_colour
 from pixelstats.functions.paths import collection_of
 from pixelstats.operators import coverage as cov
-from pixelstats.operators.histogram import colour_histogram, decoded_pixels
+from pixelstats.operators.histogram import colour_histogram, counted_images
 from pixelstats.plans.image_jobs import corpus, histogram
 from pixelstats.session import prepare
 
@@ -109,7 +109,7 @@ def approx_image_size_quantiles(
     spark: SparkSession, tables_dir: str, quantiles: Sequence[float] = SIZE_QUANTILES
 ) -> DataFrame:
     """Approximate quantiles of pixels (width * height) and bytes over readable corpus files."""
-    d = decoded_pixels(corpus(spark, tables_dir).select("image_path", "content", "length"),
+    d = counted_images(corpus(spark, tables_dir).select("image_path", "content", "length"),
                        carry=("length",))
     sizes = d.where(F.col("reason").isNull()).select(
         (F.col("width").cast("bigint") * F.col("height")).alias("pixels"), "length"

@@ -6,6 +6,8 @@ DataFrame; the corpus is the listing's files that pass the folder-scan name rule
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,31 +169,36 @@ def analyse_images_exact(
     return analyse_images(spark, tables_dir, output_path, quantise=False)
 
 
+def _saved(spark: SparkSession, tables_dir: str, rows: DataFrame,
+           write: Callable[[DataFrame, str], str], output_path: str | None) -> DataFrame:
+    """Write a result table and read it back; a corpus without files leaves earlier output alone."""
+    if corpus(spark, tables_dir).select("image_path").isEmpty():
+        return spark.createDataFrame([], rows.schema)
+    return spark.read.parquet(write(rows, output_path or new_scratch_folder(spark, "analysis")))
+
+
 def write_global_colours(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Save the coverage table under output_path/global_colours and return it as read back."""
-    out = output_path or new_scratch_folder(spark, "analysis")
-    return spark.read.parquet(
-        sinks.write_global_colours(colour_coverage(spark, tables_dir), out))
+    rows = colour_coverage(spark, tables_dir)
+    return _saved(spark, tables_dir, rows, sinks.write_global_colours, output_path)
 
 
 def write_per_image_stats(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Save the pixel totals under output_path/per_image_stats and return them as read back."""
-    out = output_path or new_scratch_folder(spark, "analysis")
-    return spark.read.parquet(
-        sinks.write_per_image_stats(per_image_stats(spark, tables_dir), out))
+    rows = per_image_stats(spark, tables_dir)
+    return _saved(spark, tables_dir, rows, sinks.write_per_image_stats, output_path)
 
 
 def write_detailed_colours(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
     """Save the histograms under output_path/detailed_colours and return them as read back."""
-    out = output_path or new_scratch_folder(spark, "analysis")
-    return spark.read.parquet(
-        sinks.write_detailed_colours(detailed_colours(spark, tables_dir), out))
+    rows = detailed_colours(spark, tables_dir)
+    return _saved(spark, tables_dir, rows, sinks.write_detailed_colours, output_path)
 
 
 # Reference SQL (DuckDB dialect) for the listing-level jobs, which need no decoding.

@@ -11,9 +11,14 @@ from pixelstats.functions.paths import collection_of, file_name
 from pixelstats.functions.time import utc_month
 from pixelstats.operators import coverage as cov
 from pixelstats.operators import profiles
-from pixelstats.operators.histogram import colour_histogram, decoded_pixels, image_stats
+from pixelstats.operators.histogram import (
+    colour_histogram,
+    counted_images,
+    decoded_pixels,
+    image_stats,
+)
 from pixelstats.plans.image_jobs import corpus, histogram, image_files
-from pixelstats.session import new_scratch_folder
+from pixelstats.session import new_scratch_folder, stage
 from pixelstats.sources.corpus import name_rule
 
 
@@ -40,7 +45,8 @@ def collection_histogram(spark: SparkSession, tables_dir: str, quantise: bool =
 
 def collection_colour_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantised coverage computed separately for each collection folder."""
-    h = collection_histogram(spark, tables_dir).where(F.col("collection").isNotNull())
+    h = stage(collection_histogram(spark, tables_dir), "histogram").where(
+        F.col("collection").isNotNull())
     counts = cov.with_coverage(cov.colour_counts(h, "collection"), "collection")
     return _labelled(counts, "collection")
 
@@ -119,7 +125,7 @@ def format_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = image_files(spark, tables_dir).select(
         F.col("path").alias("image_path"), "content", "length"
     )
-    d = decoded_pixels(files, carry=("length",))
+    d = counted_images(files, carry=("length",))
     fmt = F.coalesce(F.col("format"), F.lit("unreadable"))
     return (
         d.select(_claimed_extension().alias("extension"), fmt.alias("format"), "length",
@@ -145,7 +151,7 @@ def collection_format_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         utc_month("modification_time").alias("month"),
     )
     files = files.where(_claimed_extension().isin([x for e in USUAL_EXTENSIONS.values() for x in e]))
-    d = decoded_pixels(files, carry=("collection", "month")).where(
+    d = counted_images(files, carry=("collection", "month")).where(
         F.col("collection").isNotNull()
     )
     mismatched = ~_extension_matches_content()
@@ -189,7 +195,7 @@ def storage_by_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
         "content",
     )
     files = files.withColumn("content", F.when(F.col("in_corpus"), F.col("content")))
-    d = decoded_pixels(files, carry=("length", "collection", "in_corpus"))
+    d = counted_images(files, carry=("length", "collection", "in_corpus"))
     readable = F.col("in_corpus") & F.col("format").isNotNull()
     pixels = F.when(readable, F.col("width").cast("bigint") * F.col("height"))
     return (
@@ -212,7 +218,7 @@ def rejected_images_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame
     so a data-quality report can tell empty uploads from wrong formats and truncated files.
     """
     files = corpus(spark, tables_dir).withColumn("collection", collection_of("image_path"))
-    d = decoded_pixels(files.select("image_path", "content", "collection", "length"),
+    d = counted_images(files.select("image_path", "content", "collection", "length"),
                        carry=("collection", "length"))
     return (
         d.where(F.col("reason").isNotNull())
@@ -238,7 +244,7 @@ def image_exposure_flags(
     """
     from pixelstats.functions.colour import blue, green, red
 
-    s = profiles.shares(histogram(spark, tables_dir))
+    s = profiles.shares(stage(histogram(spark, tables_dir), "histogram"))
     channels = [red("colour"), green("colour"), blue("colour")]
     dark = F.greatest(*channels) <= DARK_LEVEL
     bright = F.least(*channels) >= BRIGHT_LEVEL
@@ -258,7 +264,7 @@ def colour_cooccurrence(spark: SparkSession, tables_dir: str, min_share: float =
     A colour is prominent when it covers at least ``min_share`` of an image, so an image has at
     most 1 / min_share prominent colours and contributes a bounded number of pairs.
     """
-    s = profiles.shares(histogram(spark, tables_dir)).where(F.col("share") >= min_share)
+    s = profiles.shares(stage(histogram(spark, tables_dir), "histogram")).where(F.col("share") >= min_share)
     a = s.select("image_path", F.col("colour").alias("a"))
     b = s.select("image_path", F.col("colour").alias("b"))
     pairs = a.join(b, "image_path").where(F.col("a") < F.col("b"))
@@ -269,7 +275,8 @@ def colour_cooccurrence(spark: SparkSession, tables_dir: str, min_share: float =
 
 def collection_vectors(spark: SparkSession, tables_dir: str):
     """Per-image share rows with collection, and per-collection share vectors."""
-    h = collection_histogram(spark, tables_dir).where(F.col("collection").isNotNull())
+    h = stage(collection_histogram(spark, tables_dir), "histogram").where(
+        F.col("collection").isNotNull())
     image_shares = profiles.shares(h)
     counts = cov.with_coverage(cov.colour_counts(h, "collection"), "collection")
     group_shares = counts.select(

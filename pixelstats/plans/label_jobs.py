@@ -9,6 +9,7 @@ from pixelstats.functions.colour import hex_colour
 from pixelstats.operators import coverage as cov
 from pixelstats.operators import profiles
 from pixelstats.plans.image_jobs import histogram
+from pixelstats.session import stage
 from pixelstats.sources.tables import IMAGE_LABELS, read_table
 
 LABELS = ("dusk", "canopy", "lagoon", "frost", "ember", "meadow")
@@ -135,7 +136,7 @@ def predict(indexer, model, features: DataFrame) -> DataFrame:
 
 def colour_label_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Look labels for readable images without a consensus label, learned from labelled ones."""
-    feats = colour_features(histogram(spark, tables_dir))
+    feats = colour_features(stage(histogram(spark, tables_dir), "histogram"))
     labels = label_consensus(spark, tables_dir)
     indexer, model = train_classifier(feats, labels)
     unlabelled = feats.join(labels.select("image_path"), "image_path", "left_anti")
