@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pixelstats.functions.paths import collection_of
@@ -107,8 +107,6 @@ def busiest_paths(events: DataFrame, k: int = 10) -> DataFrame:
     )
     order = [F.col("changes").desc(), F.col("path").asc()]
     top = per_path.orderBy(*order).limit(max(k, 0))
-    from pyspark.sql import Window
-
     return top.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),
         "path",
@@ -194,3 +192,31 @@ def reconcile_listing(events: DataFrame, listing_paths: DataFrame) -> DataFrame:
     return both.where(in_listing != live).select(
         "path", in_listing.alias("in_listing"), live.alias("live"), "last_action"
     )
+
+
+def storage_history(events: DataFrame) -> DataFrame:
+    """Live files and bytes of each collection at the end of every UTC day with changes.
+
+    Each path's last state of a day is compared with its state before, and the differences are summed
+    up by day, so the history is built in one pass. What is put in order is small: one row per path
+    and day, then one per collection and day.
+    """
+    daily = (
+        first_copies(events)
+        .withColumn("collection", collection_of("path"))
+        .where(F.col("collection").isNotNull())
+        .groupBy("collection", "path", utc_date("event_time").alias("day"))
+        .agg(F.max_by(F.struct("action", "size_bytes"), latest_order()).alias("last"))
+    )
+    live = (F.col("last.action") != "deleted").cast("bigint")
+    size = F.when(live == 1, F.coalesce("last.size_bytes", F.lit(0))).otherwise(F.lit(0))
+    states = daily.select("collection", "path", "day", live.alias("files"), size.alias("bytes"))
+    before = Window.partitionBy("collection", "path").orderBy("day")
+    changes = states.select("collection", "day", *[
+        (F.col(c) - F.coalesce(F.lag(c).over(before), F.lit(0))).alias(c) for c in ("files", "bytes")])
+    by_day = changes.groupBy("collection", "day").agg(
+        F.sum("files").alias("files"), F.sum("bytes").alias("bytes"))
+    so_far = Window.partitionBy("collection").orderBy("day").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return by_day.select("collection", "day", F.sum("files").over(so_far).alias("live_files"),
+                         F.sum("bytes").over(so_far).alias("live_bytes"))

@@ -48,6 +48,10 @@ def reconcile_listing_with_events(spark: SparkSession, tables_dir: str) -> DataF
     return ev.reconcile_listing(file_events(spark, tables_dir), listing)
 
 
+def storage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ev.storage_history(file_events(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect). Each event is its earliest-received copy.
 FIRST_COPIES_SQL = """
 SELECT event_id, path, lower(action) AS action, event_time, size_bytes,
@@ -151,3 +155,39 @@ j AS (
 )
 SELECT path, in_listing, live, last_action FROM j WHERE in_listing <> live
 """
+
+# Every day is rebuilt from all events before its end.
+STORAGE_HISTORY_SQL = f"""
+WITH e AS (
+    SELECT *, split_part(substr(path, 13), '/', 1) AS collection FROM ({FIRST_COPIES_SQL})
+    WHERE starts_with(path, '/mnt/corpus/')
+),
+d AS (SELECT DISTINCT collection, event_time::DATE AS day FROM e),
+s AS (
+    SELECT d.collection, d.day, e.action, e.size_bytes,
+           row_number() OVER (PARTITION BY d.collection, d.day, e.path
+                              ORDER BY event_time DESC, first_received_at DESC, event_id DESC) AS rn
+    FROM d JOIN e ON e.collection = d.collection AND e.event_time < d.day + INTERVAL 1 DAY
+)
+SELECT collection, day, count(*) FILTER (WHERE action <> 'deleted')::BIGINT AS live_files,
+       coalesce(sum(size_bytes) FILTER (WHERE action <> 'deleted'), 0)::BIGINT AS live_bytes
+FROM s WHERE rn = 1 GROUP BY ALL
+"""
+
+# Sessions of uploads with less than 30 minutes between them.
+UPLOAD_SESSIONS_SQL = f"""
+WITH e AS (
+    SELECT *, split_part(substr(path, 13), '/', 1) AS collection FROM ({FIRST_COPIES_SQL})
+    WHERE starts_with(path, '/mnt/corpus/') AND action IN ('created', 'modified')
+),
+g AS (
+    SELECT *, coalesce(event_time - lag(event_time) OVER w >= INTERVAL 30 MINUTE, true) AS starts
+    FROM e WINDOW w AS (PARTITION BY collection ORDER BY event_time)
+),
+n AS (SELECT *, count(*) FILTER (WHERE starts) OVER (
+          PARTITION BY collection ORDER BY event_time RANGE UNBOUNDED PRECEDING) AS session FROM g)
+SELECT collection, min(event_time) AS started_at, max(event_time) AS ended_at,
+       count(*)::BIGINT AS uploads, count(DISTINCT path)::BIGINT AS files,
+       coalesce(sum(size_bytes), 0)::BIGINT AS bytes_written
+FROM n GROUP BY collection, session
+"""

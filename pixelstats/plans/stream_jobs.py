@@ -65,6 +65,18 @@ def file_changes_per_hour(
     return hourly_changes(spark, out)
 
 
+def upload_sessions(
+    spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None,
+    gap_seconds: int = 1800,
+) -> DataFrame:
+    """When each collection's uploads began and were complete, and how much they brought."""
+    from pixelstats.streaming.sessions import current_sessions, run_upload_sessions
+
+    out, ckpt = _folders(spark, output, checkpoint, "sessions")
+    run_upload_sessions(spark, table_path(tables_dir, FILE_EVENTS), out, ckpt, gap_seconds)
+    return current_sessions(spark, out)
+
+
 def ingest_file_events(
     spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:

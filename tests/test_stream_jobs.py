@@ -14,6 +14,7 @@ CASES = [
     (S.dedupe_file_events, E.DEDUPED_EVENTS_SQL),
     (S.current_file_set, E.CURRENT_FILE_SET_SQL),
     (S.file_changes_per_hour, E.FILE_CHANGES_PER_HOUR_SQL),
+    (S.upload_sessions, E.UPLOAD_SESSIONS_SQL),
     (S.ingest_file_events, S.INGESTED_EVENTS_SQL),
 ]
 
@@ -132,3 +133,20 @@ def test_hourly_coverage_ends_at_the_live_corpus(spark, sf001, scratch):
     assert last.top_colour == coverage[0].hex_colour
     assert last.top_colour_pixels == coverage[0].total_pixel_count
     assert all(r.live_pixels >= r.top_colour_pixels >= 0 for r in rows)
+
+
+def test_sessions_do_not_depend_on_order_or_stops(spark, sf001, scratch):
+    """The same notifications in three files in random order, read one by one with a stop between."""
+    from pyspark.sql import functions as F
+
+    from pixelstats.streaming.sessions import current_sessions, run_upload_sessions
+
+    events = spark.read.parquet(f"{sf001}/file_events.parquet")
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
+    for part in range(3):
+        (events.where(F.pmod(F.hash("event_id", "received_at"), F.lit(3)) == part)
+         .orderBy(F.xxhash64("event_id", "received_at")).coalesce(1)
+         .write.mode("append").parquet(source))
+        run_upload_sessions(spark, source, out, ckpt)
+    run_upload_sessions(spark, source, out, ckpt)
+    assert_same_rows(current_sessions(spark, out).collect(), duckdb_rows(sf001, E.UPLOAD_SESSIONS_SQL))
