@@ -5,27 +5,36 @@ Each decodes every file once into a stored table, and derives and writes all its
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pixelstats.functions.colour import coverage_label, hex_colour, rgb_label
-from pixelstats.functions.paths import collection_of
+from pixelstats.functions.colour import (
+    blue,
+    coverage_label,
+    green,
+    hex_colour,
+    red,
+    rgb_label,
+)
+from pixelstats.functions.paths import collection_of, file_name
 from pixelstats.functions.time import utc_month
 from pixelstats.jvm import SUBJECT_FUNCTION
 from pixelstats.operators import coverage as cov
 from pixelstats.operators import sinks
 from pixelstats.operators.components import connected_components
-from pixelstats.operators.histogram import colour_histogram, counted_images
+from pixelstats.operators.histogram import colour_histogram, counted_images, decoded_pixels
+from pixelstats.operators.synth import encoded, write_files
 from pixelstats.plans import analyse
-from pixelstats.plans.image_jobs import corpus, histogram
+from pixelstats.plans.image_jobs import corpus, histogram, image_files
 from pixelstats.plans.similarity_jobs import image_shares, near_duplicates
 from pixelstats.session import new_scratch_folder, stage
-from pixelstats.sources.corpus import DEFAULT_FILE_PATTERN
+from pixelstats.sources.corpus import DEFAULT_FILE_PATTERN, scan_image_folder
 
 SUBJECT_COLOURS = "subject_colours"
 PLAIN_IMAGES = "plain_images"
 PICTURES = "pictures"
 FOLDER_REPORT = "folder_report"
+CONVERSIONS = "conversions"
 
 
 def _write(rows: DataFrame, output_path: str, name: str) -> DataFrame:
@@ -143,6 +152,40 @@ def analyse_folders(
     return _write(report, out, FOLDER_REPORT)
 
 
+def convert_corpus(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Rewrite every file that decodes, whatever its name, as an 8-bit RGB PNG in one folder.
+
+    The new name is made from the old path alone, so it is the same in every run. Also writes which
+    file became which, and the files that don't decode. Returns each source with the channel sums
+    of the file that was written for it, as read back.
+    """
+    out = (output_path or new_scratch_folder(spark, "converted")).rstrip("/")
+    stem = F.substring(F.regexp_replace(file_name("image_path"), "[^A-Za-z0-9]+", "_"), 1, 60)
+    digest = F.substring(F.sha2("image_path", 256), 1, 32)
+    images = decoded_pixels(image_files(spark, tables_dir).select(
+        F.col("path").alias("image_path"), "content")).withColumn(
+        "file_name", F.concat(F.lit("p"), stem, F.lit("-"), digest, F.lit(".png")))
+    written = _write(
+        write_files(encoded(images.withColumnRenamed("data", "rgb"), F.lit("png")),
+                    f"{out}/images", keep=("image_path", "reason")), out, CONVERSIONS)
+    sinks.write_rejected_images(cov.rejected_images(written), out)
+    files = scan_image_folder(spark, f"{out}/images").select(
+        F.col("path").alias("image_path"), "content")
+    counts = counted_images(files, quantise=False)
+
+    def total(channel) -> Column:
+        weighted = F.zip_with("colours", "pixels", lambda c, n: channel(c).cast("bigint") * n)
+        return F.aggregate(weighted, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    read = counts.select(file_name("image_path").alias("file_name"), "width", "height",
+                         total(red).alias("r_sum"), total(green).alias("g_sum"),
+                         total(blue).alias("b_sum"))
+    return written.where(F.col("path").isNotNull()).select("image_path", "file_name").join(
+        read, "file_name").select("image_path", *read.columns)
+
+
 def collection_colour_trend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Month-over-month change in the coverage of each collection's ``k`` largest colours.
 

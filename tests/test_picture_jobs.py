@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pixelstats.operators.histogram import decoded_pixels
 from pixelstats.plans import image_jobs as J
 from pixelstats.plans import picture_jobs as P
 from test_image_jobs import _files, png
@@ -146,3 +147,21 @@ def test_strips_count_what_the_whole_image_holds(spark, scratch):
     got = {r.colour & 0xFF: r.pixel_count for r in J.image_histogram(spark, scratch).where(
         "image_path like '%wide.png'").collect()}
     assert got == {0: w * h - 4, 0x10: 1, 0x20: 1, 0x30: 1, 0x40: 1}
+
+
+def test_converted_files_hold_the_same_pixels(spark, sf001, scratch):
+    runs = [{r.image_path: tuple(r) for r in P.convert_corpus(spark, sf001, scratch).collect()}
+            for _ in range(2)]
+    assert runs[0] == runs[1]
+    source = decoded_pixels(J.image_files(spark, sf001).select(
+        F.col("path").alias("image_path"), "content")).where("reason is null").collect()
+    want = {}
+    for r in source:
+        rgb = np.frombuffer(bytes(r.data), np.uint8).reshape(-1, 3).sum(axis=0, dtype=np.int64)
+        want[r.image_path] = (r.width, r.height, *rgb.tolist())
+    assert {p: x[2:] for p, x in runs[0].items()} == want
+    names = {x[1] for x in runs[0].values()}
+    assert len(names) == len(want) and names == {
+        f for f in os.listdir(f"{scratch}/images") if not f.startswith(".")}
+    rejected = spark.read.parquet(f"{scratch}/rejected_images").count()
+    assert rejected == J.image_files(spark, sf001).count() - len(want)

@@ -123,6 +123,37 @@ def test_incremental_analysis_resumes_without_double_counting(spark, sf001, scra
     assert_same_rows(current_global(spark, out).collect(), want.collect())
 
 
+def test_problems_end_with_the_file_or_its_repair(spark, scratch):
+    """Made-up notifications: a missing file is deleted later, a broken one is repaired."""
+    import datetime as dt
+
+    from test_image_jobs import RGB, TRUNCATED
+
+    from pixelstats.streaming.colours import current_global, current_problems
+    from pixelstats.streaming.colours import run_incremental_analysis as run
+    from pixelstats.streaming.events import FILE_EVENTS_SCHEMA
+
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
+    seen = []
+
+    def step(number, files, events):
+        at = dt.datetime(2026, 4, 1 + number)
+        rows = [(10 * number + i, f"/mnt/corpus/a/{p}.png", a, at, at, 1)
+                for i, (p, a) in enumerate(events)]
+        spark.createDataFrame(rows, FILE_EVENTS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        listing = spark.createDataFrame(
+            [(f"/mnt/corpus/a/{p}.png", bytearray(c)) for p, c in files.items()],
+            "path string, content binary")
+        run(spark, source, listing, out, ckpt)
+        seen.append(({r.path[-5] for r in current_problems(spark, out).collect()},
+                     sum(r.total_pixel_count for r in current_global(spark, out).collect())))
+
+    step(0, {"b": TRUNCATED, "c": RGB}, [("a", "created"), ("b", "created"), ("c", "created")])
+    step(1, {"b": RGB, "c": RGB}, [("a", "deleted"), ("b", "modified")])
+    step(2, {"b": RGB}, [("c", "deleted")])
+    assert seen == [({"a", "b"}, 2), (set(), 4), (set(), 2)]
+
+
 def test_hourly_coverage_ends_at_the_live_corpus(spark, sf001, scratch):
     series = S.stream_corpus_coverage_by_hour(spark, sf001, output=os.path.join(scratch, "o"))
     rows = series.orderBy("hour_start").collect()
