@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelstats.llm.tokens import encoder, read_definition
+from pixelstats.llm.tokens import REMEMBERED_WORDS, encoder, read_definition
 from pixelstats.session import ship_package, stage
 
 SHARD_PIECES = 1 << 16
@@ -69,7 +69,8 @@ def pack(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
-                   capacity: int = 4096, end_id: int = 1) -> DataFrame:
+                   capacity: int = 4096, end_id: int = 1,
+                   remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Tokenise whole texts and place them in sequences of at most ``capacity`` tokens.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file on the submitting machine. Every
@@ -77,6 +78,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     than a sequence are cut, into full pieces and a last one. Pieces are packed in shards of about
     65,000, which wastes a fraction of a sequence per shard and keeps every task small.
 
+    Each Python worker remembers the ids of up to ``remembered_words`` words: a million take about
+    0.4 GB, fewer save memory and cost time.
+
     Returns one row per piece: the key, ``piece``, ``start`` (tokens of the document before it),
     ``length``, ``ids_crc32``, ``sequence_id`` and ``offset``. Repeated rows are packed each.
     """
@@ -86,7 +90,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = []
-            for k, ids in zip(batch["key"], encoder(definition).encode(batch["text"].tolist())):
+            for k, ids in zip(batch["key"], encoder(
+                    definition, remembered_words).encode(batch["text"].tolist())):
                 ids += end
                 for n, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]

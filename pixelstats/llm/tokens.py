@@ -12,17 +12,19 @@ from array import array
 import numpy as np
 from tokenizers import Tokenizer
 
+REMEMBERED_WORDS = 1_000_000
+
 _TWO_SPACES = re.compile(r"\s\s")
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _PLAIN_WORD = re.compile(rf" ?[{_LETTERS}]+").fullmatch
-_encoders: dict[tuple[int, int], Encoder] = {}
+_encoders: dict[tuple[int, int, int], Encoder] = {}
 
 
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them."""
 
-    def __init__(self, definition: str, remembered: int = 200_000):
+    def __init__(self, definition: str, remembered: int = REMEMBERED_WORDS):
         self.tokenizer = Tokenizer.from_str(definition)
         self.remembered = remembered
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -140,12 +142,12 @@ class Encoder:
                 if tails else b"".join(map(plain, heads)) for heads, tails in cut]
 
 
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, remembered: int = REMEMBERED_WORDS) -> Encoder:
     """The encoder of a tokenizer's JSON text, kept for later tasks of the same Python worker."""
-    key = (len(definition), hash(definition))
+    key = (len(definition), hash(definition), remembered)
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = Encoder(definition)
+        _encoders[key] = Encoder(definition, remembered)
     return _encoders[key]
 
 
