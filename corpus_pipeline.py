@@ -42,8 +42,12 @@ def source_mixing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def sequence_packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Tokenise the documents and place them in training sequences.
+
+    Executors still hold what the earlier stages left in memory, so fewer words are remembered.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(docs, tokenizer, remembered_words=200_000)
 
 
 STAGES = [
