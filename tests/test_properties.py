@@ -70,7 +70,8 @@ def test_flagship_plan_scans_and_decodes_once(spark, sf001):
     df = J.top_colours_report(spark, sf001)
     df.collect()
     final = _final_plan(df._jdf.queryExecution().executedPlan().toString())
-    assert len(re.findall(r"MapInArrow", final)) == 1, final
+    assert len(re.findall(r"pixelstats_count\(", final)) == 1, final
+    assert "Arrow" not in final and "Python" not in final  # no raster leaves the JVM
     assert len(re.findall(r"FileScan parquet", final)) == 1, final
     assert "ReusedExchange" in final
 
