@@ -91,17 +91,28 @@ def _listed(field: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _distinct(words: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """One start of each different phrase among those that begin at ``starts``, and how many."""
-    code, size = words[starts], int(words.max()) + 1
-    limit = size
+    """The different phrases that begin at ``starts``, a row of word numbers each, and how many.
+
+    The numbers of a phrase are packed into one integer, which sorts fast. Where they don't fit, the
+    first words are replaced by their rank among all that occur.
+    """
+    size = int(words.max()) + 1
+    code, limit, ranked = words[starts], size, []
     for j in range(1, length):
         if limit * size >= 1 << 63:
-            code = np.unique(code, return_inverse=True)[1]
-            limit = len(code)
+            known, code = np.unique(code, return_inverse=True)
+            limit = len(known)
+            ranked.append((j, known))
         code = code * size + words[starts + j]
         limit *= size
-    _, first, n = np.unique(code, return_index=True, return_counts=True)
-    return starts[first], n
+    code, n = np.unique(code, return_counts=True)
+    out = np.empty((len(code), length), np.int64)
+    for j in range(length - 1, 0, -1):
+        code, out[:, j] = np.divmod(code, size)
+        if ranked and ranked[-1][0] == j:
+            code = ranked.pop()[1][code]
+    out[:, 0] = code
+    return out, n
 
 
 def _count_chunk(known: list, words: np.ndarray, singles: bool, max_words: int,
@@ -113,20 +124,22 @@ def _count_chunk(known: list, words: np.ndarray, singles: bool, max_words: int,
     of_word = np.fromiter((xxhash.xxh64_intdigest(w, xxhash.xxh32_intdigest(x)) for x, w in known),
                           np.uint64, len(known))
 
-    def rows(places: np.ndarray, length: int, n: np.ndarray):
-        for a in range(0, len(places), 1 << 18):
-            at = places[a:a + (1 << 18)]
-            phrase = [word.take(pa.array(words[at + j])) for j in range(length)]
-            text = pc.binary_join_element_wise(*phrase, b" ") if length > 1 else phrase[0]
+    def rows(phrases: np.ndarray, n: np.ndarray):
+        for a in range(0, len(phrases), 1 << 18):
+            own = phrases[a:a + (1 << 18)]
+            parts = [word.take(pa.array(w)) for w in own.T]
+            text = pc.binary_join_element_wise(*parts, b" ") if len(parts) > 1 else parts[0]
             yield pa.RecordBatch.from_arrays(
-                [lang.take(pa.array(words[at])), pa.array(np.full(len(at), length, np.int32)),
-                 text.cast(pa.string()), pa.array(n[a:a + len(at)])],
+                [lang.take(pa.array(own[:, 0])),
+                 pa.array(np.full(len(own), len(parts), np.int32)),
+                 text.cast(pa.string()), pa.array(n[a:a + len(own)])],
                 ["lang", "words", "phrase", "n"])
 
     if singles:
-        real, starts, n = np.unique(words, return_index=True, return_counts=True)
-        real, starts, n = (x[real > 0] for x in (real, starts, n))
-        yield from rows(starts, 1, n)
+        n = np.bincount(words, minlength=len(known))[1:]
+        real = np.flatnonzero(n) + 1
+        n = n[real - 1]
+        yield from rows(real[:, None], n)
         langs, code = np.unique(np.array([x for x, _ in known])[real], return_inverse=True)
         totals = np.bincount(code, n).astype(np.int64)
         yield pa.RecordBatch.from_pydict(
@@ -147,8 +160,7 @@ def _count_chunk(known: list, words: np.ndarray, singles: bool, max_words: int,
         if not len(starts):
             return
         if active.any():
-            counted, n = _distinct(words, starts[active], length)
-            yield from rows(counted, length, n)
+            yield from rows(*_distinct(words, starts[active], length))
         keep = _listed(frequent, hashes)
         starts, hashes = starts[keep], hashes[keep]
         is_fresh = _listed(fresh, hashes)

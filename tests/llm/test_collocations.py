@@ -6,7 +6,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from pixelstats.llm.collocations import collocations, phrase_counts
+import numpy as np
+
+from pixelstats.llm.collocations import _distinct, collocations, phrase_counts
 
 
 def _plain_counts(rows):
@@ -70,3 +72,15 @@ def test_no_phrases(spark):
     docs = spark.createDataFrame([("en", "a b")], "lang string, text string")
     assert collocations(docs).collect() == []
     assert collocations(docs.limit(0)).collect() == []
+
+
+def test_phrases_of_many_different_words():
+    rng = np.random.default_rng(2)
+    words = rng.integers(1, 1 << 21, 3000)
+    words[1000:2000] = words[:1000]
+    words[0] = (1 << 21) - 1
+    for length in (2, 3, 4, 7):
+        starts = np.arange(len(words) - length)
+        phrases, n = _distinct(words, starts, length)
+        want = Counter(tuple(words[i:i + length].tolist()) for i in starts)
+        assert dict(zip(map(tuple, phrases.tolist()), n.tolist())) == want
