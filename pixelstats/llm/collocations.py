@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pixelstats.llm.text import whole
 from pixelstats.session import new_scratch_folder, ship_package, stage
 
-CHUNK_WORDS = 1 << 21
+CHUNK_WORDS = 1 << 19
 TEXT_BYTES = 1 << 22
 
 _BREAK = b"\xff"  # not a byte of any UTF-8 text
