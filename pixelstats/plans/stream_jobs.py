@@ -58,10 +58,10 @@ def file_changes_per_hour(
     spark: SparkSession, tables_dir: str, output: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Distinct events and paths per event-time hour and action; late events land in their hour."""
-    from pixelstats.streaming.events import hourly_changes, run_hourly_changes
+    from pixelstats.streaming.events import hourly_changes
 
-    out, ckpt = _folders(spark, output, checkpoint, "hourly")
-    run_hourly_changes(spark, table_path(tables_dir, FILE_EVENTS), out, ckpt)
+    out, ckpt = _folders(spark, output, checkpoint, "events")
+    run_event_ingest(spark, table_path(tables_dir, FILE_EVENTS), out, ckpt, False)
     return hourly_changes(spark, out)
 
 

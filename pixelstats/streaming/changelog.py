@@ -53,15 +53,19 @@ def earlier_batches(spark: SparkSession, table: str, batch_id: int) -> DataFrame
 
 
 def read_current(
-    spark: SparkSession, table: str, key: Sequence[str], before: int | None = None
+    spark: SparkSession, table: str, key: Sequence[str], before: int | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """Current row per key: from the highest batch that touched it, dropping deleted keys.
 
     With ``before``, only batches before that one count (the state a replayed batch starts from).
+    With ``only``, a table of keys, no others are read.
     """
     log = spark.read.parquet(table)
     if before is not None:
         log = log.where(F.col(BATCH) < before)
+    if only is not None:
+        log = log.join(only, list(key), "left_semi")
     values = [c for c in log.columns if c not in (*key, BATCH)]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_row")
     return (

@@ -111,31 +111,9 @@ def run_event_ingest(
 PATH_ORDER = ("last_event_time", "last_received_at", "last_event_id")
 
 
-def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str):
-    """Merge one micro-batch of updated events into the event and path-state tables.
-
-    The batch holds every event whose aggregate changed: new events and later copies of known
-    ones. Known events are recognised by an anti-join on (event_date, event_id) with earlier
-    batches, read only in the date folders the batch touches. Only paths with new events get a new
-    state row: their previous state merged with the new events (latest by event time, then
-    arrival, then id; event counts added). Returns the new path states of this batch.
-    """
-    events_table = f"{output}/{EVENTS_TABLE}"
-    paths_table = f"{output}/{PATHS_TABLE}"
-    dated = batch.withColumn("event_date", F.to_date("event_time"))
-    changelog.write_batch(dated, batch_id, events_table, deleted=False,
-                          partition_by=("event_date",))
-    # Continue from the written batch, so the stateful input is evaluated only once.
-    written = spark.read.parquet(f"{events_table}/{changelog.BATCH}={batch_id}")
-    earlier = changelog.earlier_batches(spark, events_table, batch_id)
-    new = written
-    if earlier is not None:
-        # An event keeps the date of its first copy, so only the batch's dates can hold it; the
-        # list is bounded by the number of days and prunes the earlier batches' date folders.
-        dates = [r[0] for r in written.select("event_date").distinct().collect()]
-        seen = earlier.where(F.col("event_date").isin(dates)).select("event_date", "event_id")
-        new = written.join(seen, ["event_date", "event_id"], "left_anti")
-    delta = new.groupBy("path").agg(
+def path_states(events: DataFrame) -> DataFrame:
+    """Per path its latest event (by event time, then arrival, then id) and how many it has."""
+    return events.groupBy("path").agg(
         F.max_by(
             F.struct(
                 F.col("action").alias("last_action"),
@@ -144,15 +122,46 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outp
                 F.col("event_id").alias("last_event_id"),
                 "size_bytes",
             ),
-            F.struct("event_time", "first_received_at", "event_id"),
+            ev.latest_order(),
         ).alias("s"),
         F.count(F.lit(1)).alias("n_events"),
     ).select("path", "s.*", "n_events")
+
+
+def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, output: str):
+    """Merge one micro-batch of updated events into the event, path and hourly tables.
+
+    The batch holds every event whose aggregate changed: new events and later copies of known
+    ones. Only an event with several copies can be known, so earlier batches are searched for those
+    alone. Paths with new events merge their previous state with them. A copy that was received
+    earlier than those known revises its event; the paths it names before and after are then worked
+    out again from all their events. Returns the new path states of this batch, in which a path that
+    has lost all its events is marked as deleted.
+    """
+    events_table = f"{output}/{EVENTS_TABLE}"
+    paths_table = f"{output}/{PATHS_TABLE}"
+    dated = batch.withColumn("event_date", F.to_date("event_time"))
+    changelog.write_batch(dated, batch_id, events_table, deleted=False,
+                          partition_by=("event_date",))
+    # Continue from the written batch, so the stateful input is evaluated only once.
+    written = spark.read.parquet(f"{events_table}/{changelog.BATCH}={batch_id}")
+    fields = ("path", "action", "event_time", "size_bytes", "first_received_at")
+    repeated = written.where(F.col("copies") > 1).select("event_id")
+    new, revised = written, None
+    if batch_id > 0 and not repeated.isEmpty():
+        known = changelog.read_current(
+            spark, events_table, ["event_id"], before=batch_id, only=repeated
+        ).select("event_id", F.struct(*fields).alias("old"))
+        new = written.join(known, "event_id", "left_anti")
+        revised = written.join(known, "event_id").where(
+            ~F.struct(*fields).eqNullSafe(F.col("old")))
+        revised = None if revised.isEmpty() else revised
+    _write_hourly_changes(new, revised, batch_id, output)
+    delta = path_states(new)
     merged = delta
     if changelog.has_rows(spark, paths_table):
-        previous = changelog.read_current(spark, paths_table, ["path"], before=batch_id).join(
-            delta.select("path"), "path", "left_semi"
-        )
+        previous = changelog.read_current(
+            spark, paths_table, ["path"], before=batch_id, only=delta.select("path"))
         both = delta.unionByName(previous.select(*delta.columns))
         merged = both.groupBy("path").agg(
             F.max_by(
@@ -161,7 +170,16 @@ def apply_event_batch(spark: SparkSession, batch: DataFrame, batch_id: int, outp
             ).alias("s"),
             F.sum("n_events").alias("n_events"),
         ).select("path", "s.*", "n_events")
-    changelog.write_batch(merged, batch_id, paths_table, deleted=False)
+    merged = merged.withColumn(changelog.DELETED, F.lit(False))
+    if revised is not None:
+        paths = revised.select("path").union(revised.select("old.path")).distinct()
+        events = changelog.read_current(spark, events_table, ["event_id"], before=batch_id + 1)
+        again = path_states(events.join(paths, "path", "left_semi"))
+        states = paths.join(again, "path", "left").withColumn(
+            changelog.DELETED, F.col("n_events").isNull()).withColumn(
+            "last_action", F.coalesce("last_action", F.lit("deleted")))
+        merged = merged.join(paths, "path", "left_anti").unionByName(states)
+    changelog.write_batch(merged, batch_id, paths_table)
     return spark.read.parquet(f"{paths_table}/{changelog.BATCH}={batch_id}")
 
 
@@ -198,43 +216,34 @@ def quarantined(spark: SparkSession, output: str) -> DataFrame:
 HOURLY_TABLE = "changes_per_hour"
 
 
-def run_hourly_changes(spark: SparkSession, source: str, output: str, checkpoint: str) -> None:
-    """Streaming event-time windows: distinct events and paths per UTC hour and action.
+def _write_hourly_changes(
+    new: DataFrame, revised: DataFrame | None, batch_id: int, output: str
+) -> None:
+    """Add a batch to the counts by UTC hour of event time, action and path.
 
-    Duplicates are dropped by event_id with state kept in the checkpoint (copies of one event
-    share its time, action and path, so any copy counts it the same). Windows have no
-    watermark, so an event arriving days late still updates its hour; each micro-batch
-    re-emits only the windows it changed, and those rows replace earlier versions in a keyed
-    changelog. The set of paths per window is bounded by the files touched in that hour, not by
-    the number of notifications.
+    New events count 1. A revised one counts 1 where it is now and -1 where it was. A batch adds one
+    row for each hour, action and path it changes, so no row holds all the paths of an hour.
     """
-    stream = event_stream(spark, source).withColumn("action", F.lower("action"))
-    counts = (
-        stream.dropDuplicates(["event_id"])
-        .groupBy(F.window("event_time", "1 hour").alias("w"), "action")
-        .agg(F.count(F.lit(1)).alias("events"), F.collect_set("path").alias("path_set"))
-        .select(
-            F.col("w.start").alias("window_start"),
-            F.col("w.end").alias("window_end"),
-            "action",
-            "events",
-            F.size("path_set").cast("bigint").alias("paths"),
-        )
-    )
-    table = f"{output}/{HOURLY_TABLE}"
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: changelog.write_batch(batch, batch_id, table,
-                                                                    deleted=False))
-        .option("checkpointLocation", f"{checkpoint}/hourly")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    hour = F.window("event_time", "1 hour")["start"].alias("window_start")
+    changes = new.select("event_time", "action", "path", F.lit(1).alias("n"))
+    if revised is not None:
+        changes = changes.union(
+            revised.select("event_time", "action", "path", F.lit(1))).union(
+            revised.select("old.event_time", "old.action", "old.path", F.lit(-1)))
+    counts = changes.groupBy(hour, "action", "path").agg(F.sum("n").alias("events"))
+    changelog.write_batch(counts, batch_id, f"{output}/{HOURLY_TABLE}", deleted=False)
 
 
 def hourly_changes(spark: SparkSession, output: str) -> DataFrame:
-    """Current per-hour counts written by :func:`run_hourly_changes`."""
-    return changelog.read_current(
-        spark, f"{output}/{HOURLY_TABLE}", ["window_start", "action"]
-    ).select("window_start", "window_end", "action", "events", "paths")
+    """Events and distinct paths by hour and action, as :func:`run_event_ingest` last left them.
+
+    An event that arrives late still counts in the hour in which it happened.
+    """
+    by_path = spark.read.parquet(f"{output}/{HOURLY_TABLE}").groupBy(
+        "window_start", "action", "path").agg(F.sum("events").alias("events"))
+    return by_path.where(F.col("events") > 0).groupBy("window_start", "action").agg(
+        F.sum("events").alias("events"), F.count(F.lit(1)).alias("paths")
+    ).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+        "action", "events", "paths",
+    )

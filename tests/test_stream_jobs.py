@@ -47,19 +47,15 @@ def test_resume_after_stop_counts_each_event_once(spark, sf001, scratch):
             if f.endswith(".parquet"):
                 os.link(os.path.join(folder, f), os.path.join(source, f"{name}-{f}"))
 
-    from pixelstats.streaming.events import current_events, run_event_ingest
-
-    from pixelstats.streaming.events import hourly_changes, run_hourly_changes
+    from pixelstats.streaming.events import current_events, hourly_changes, run_event_ingest
 
     out = os.path.join(scratch, "out")
     ckpt = os.path.join(scratch, "ckpt")
     move_parts("part1")
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
-    run_hourly_changes(spark, source, out, ckpt)
     move_parts("part2")
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
     run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
-    run_hourly_changes(spark, source, out, ckpt)
     assert_same_rows(hourly_changes(spark, out).collect(),
                      duckdb_rows(sf001, E.FILE_CHANGES_PER_HOUR_SQL))
     got = current_events(spark, out)
@@ -181,3 +177,35 @@ def test_sessions_do_not_depend_on_order_or_stops(spark, sf001, scratch):
         run_upload_sessions(spark, source, out, ckpt)
     run_upload_sessions(spark, source, out, ckpt)
     assert_same_rows(current_sessions(spark, out).collect(), duckdb_rows(sf001, E.UPLOAD_SESSIONS_SQL))
+
+
+def test_an_earlier_copy_in_a_later_batch_revises_its_event(spark, scratch):
+    """Made-up notifications: copies of an event that differ, the first received coming last."""
+    import datetime as dt
+
+    from pixelstats.operators import events as ev
+    from pixelstats.streaming import events as st
+
+    def at(hour):
+        return dt.datetime(2026, 4, 1) + dt.timedelta(hours=hour)
+
+    batches = [
+        [(1, "/a", "created", at(1), at(9), 1), (2, "/b", "created", at(2), at(9), 2),
+         (3, "/c", "created", at(2), at(9), 3), (4, "/a", "deleted", at(30), at(31), None)],
+        [(1, "/a", "created", at(1), at(12), 1),  # a later copy changes nothing
+         (2, "/b", "Deleted", at(40), at(8), None),  # another action, hour and day
+         (3, "/d", "created", at(2), at(8), 3),  # another path, so /c has no event left
+         (4, "/a", "modified", at(30), at(30), 7)],
+        [(5, "/c", "created", at(50), at(51), 5), (2, "/b", "modified", at(41), at(7), 9)],
+    ]
+    source, out, ckpt = (os.path.join(scratch, x) for x in ("source", "out", "ckpt"))
+    for rows in batches:
+        spark.createDataFrame(rows, st.FILE_EVENTS_SCHEMA).coalesce(1).write.mode(
+            "append").parquet(source)
+        st.run_event_ingest(spark, source, out, ckpt, well_formed_only=False)
+        events = spark.read.parquet(source)
+        live = st.current_paths(spark, out).where("last_action <> 'deleted'").select(
+            "path", "last_action", "last_event_time", "size_bytes", "n_events")
+        assert_same_rows(live.collect(), ev.current_file_set(events).collect())
+        assert_same_rows(st.hourly_changes(spark, out).collect(),
+                         ev.changes_per_hour(events).collect())
