@@ -1,7 +1,7 @@
 """JVM-side image codec UDFs.
 
 Spark has no built-in function that decodes a binary column of image files, so the library ships
-``ImageCodec.java`` and ``ColourCounter.java``: thin UDFs over the JDK's ``javax.imageio`` readers and
+``ImageCodec.java``, ``ColourCounter.java`` and ``Pictures.java``: thin UDFs over the JDK's ``javax.imageio`` readers and
 writers, the same codecs Spark's ``image`` data source relies on. :func:`register_image_codec` compiles the source
 once per driver process with ``javac`` against Spark's own jars, adds the jar to the session (which
 ships it to every executor) and registers the SQL functions:
@@ -13,6 +13,11 @@ ships it to every executor) and registers the SQL functions:
     pixels array<bigint>>``
 ``pixelstats_subject(content binary, quantised boolean)``
     the same, without the pixels of the background
+``pixelstats_preview(content binary, max_side int)``
+    ``struct<width int, height int, rgb binary, reason string>``
+``pixelstats_objects(content binary, min_pixels int)``
+    ``struct<reason string, objects array<struct<x int, y int, width int, height int,
+    pixel_count bigint, r_sum bigint, g_sum bigint, b_sum bigint>>>``
 ``pixelstats_encode(width int, height int, rgb binary, format string)``
     ``binary``
 
@@ -43,6 +48,8 @@ DECODE_FUNCTION = "pixelstats_decode"
 ENCODE_FUNCTION = "pixelstats_encode"
 COUNT_FUNCTION = "pixelstats_count"
 SUBJECT_FUNCTION = "pixelstats_subject"
+PREVIEW_FUNCTION = "pixelstats_preview"
+OBJECTS_FUNCTION = "pixelstats_objects"
 
 DECODED_TYPE = StructType(
     [
@@ -65,10 +72,30 @@ COUNTED_TYPE = StructType(
     ]
 )
 
+PREVIEW_TYPE = StructType(
+    [
+        StructField("width", IntegerType()),
+        StructField("height", IntegerType()),
+        StructField("rgb", BinaryType()),
+        StructField("reason", StringType()),
+    ]
+)
+
+OBJECTS_TYPE = StructType(
+    [
+        StructField("reason", StringType()),
+        StructField("objects", ArrayType(StructType(
+            [StructField(n, IntegerType()) for n in ("x", "y", "width", "height")]
+            + [StructField(n, LongType()) for n in ("pixel_count", "r_sum", "g_sum", "b_sum")]
+        ), False)),
+    ]
+)
+
 _SOURCES = [os.path.join(os.path.dirname(__file__), name)
-            for name in ("ImageCodec.java", "ColourCounter.java")]
+            for name in ("ImageCodec.java", "ColourCounter.java", "Pictures.java")]
 _CODEC = "pixelstats.jvm.ImageCodec"
 _COUNTER = "pixelstats.jvm.ColourCounter"
+_PICTURES = "pixelstats.jvm.Pictures"
 _lock = threading.Lock()
 _built_jar: str | None = None
 _registered: set[int] = set()
@@ -118,4 +145,6 @@ def register_image_codec(spark: SparkSession) -> None:
     spark.udf.registerJavaFunction(ENCODE_FUNCTION, _CODEC + "$Encode", BinaryType())
     spark.udf.registerJavaFunction(COUNT_FUNCTION, _COUNTER + "$Count", COUNTED_TYPE)
     spark.udf.registerJavaFunction(SUBJECT_FUNCTION, _COUNTER + "$Subject", COUNTED_TYPE)
+    spark.udf.registerJavaFunction(PREVIEW_FUNCTION, _PICTURES + "$Preview", PREVIEW_TYPE)
+    spark.udf.registerJavaFunction(OBJECTS_FUNCTION, _PICTURES + "$Objects", OBJECTS_TYPE)
     _registered.add(key)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pixelstats.functions.colour import hex_colour
 from pixelstats.operators import coverage as cov
-from pixelstats.operators import profiles
+from pixelstats.operators import profiles, reliability
 from pixelstats.plans.image_jobs import histogram
-from pixelstats.session import stage
+from pixelstats.session import new_scratch_folder, stage
 from pixelstats.sources.tables import IMAGE_LABELS, read_table
 
 LABELS = ("dusk", "canopy", "lagoon", "frost", "ember", "meadow")
@@ -20,12 +20,11 @@ FEATURE_BINS = 1 << (3 * FEATURE_BITS)
 REG_PARAM = 0.1
 
 
-def consensus(labels: DataFrame) -> DataFrame:
-    """One agreed label per image from raw (image_path, label, labeller, labelled_at) rows.
+def usable_votes(labels: DataFrame) -> DataFrame:
+    """image_path, labeller and label, one row per labeller and image, from raw label rows.
 
-    Labels are trimmed and lower-cased; empty ones are ignored; exact repeated rows count once;
-    each labeller's latest row per image counts (ties to the smallest label); the most frequent
-    label wins, ties to the smallest label.
+    Labels are trimmed and lower-cased; empty ones are ignored; each labeller's latest row per image
+    counts (ties to the smallest label).
     """
     norm = F.lower(F.regexp_replace("label", r"^\s+|\s+$", ""))
     usable = (
@@ -33,10 +32,18 @@ def consensus(labels: DataFrame) -> DataFrame:
         .withColumn("label", norm)
         .where(F.col("label").isNotNull() & (F.col("label") != ""))
     )
-    latest = usable.groupBy("image_path", "labeller").agg(
+    return usable.groupBy("image_path", "labeller").agg(
         F.min_by("label", F.struct(-F.unix_micros(F.col("labelled_at").cast("timestamp")),
                                    F.col("label"))).alias("label")
     )
+
+
+def consensus(labels: DataFrame) -> DataFrame:
+    """One agreed label per image from raw (image_path, label, labeller, labelled_at) rows.
+
+    Of the :func:`usable_votes`, the most frequent label wins, ties to the smallest label.
+    """
+    latest = usable_votes(labels)
     votes = latest.groupBy("image_path", "label").agg(F.count(F.lit(1)).alias("votes"))
     return votes.groupBy("image_path").agg(
         F.min_by(F.struct("label", "votes"), F.struct(-F.col("votes"), F.col("label"))).alias("w"),
@@ -54,6 +61,24 @@ def label_consensus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consensus(read_table(spark, tables_dir, IMAGE_LABELS))
 
 
+RELIABLE_LABELS = "reliable_labels"
+
+
+def labeller_reliability(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """How often each labeller is right, judged by how far others agree, without known answers.
+
+    Also writes each image's most probable label, in which reliable labellers weigh more.
+    """
+    out = (output_path or new_scratch_folder(spark, "reliability")).rstrip("/")
+    votes = stage(usable_votes(read_table(spark, tables_dir, IMAGE_LABELS)), "votes")
+    accuracies = reliability.accuracies(votes)
+    reliability.most_probable_labels(votes, accuracies).write.mode("overwrite").parquet(
+        f"{out}/{RELIABLE_LABELS}")
+    return accuracies
+
+
 def label_colour_signature(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Top k colours by coverage over the images carrying each consensus label."""
     labelled = label_consensus(spark, tables_dir).select("image_path", "label")

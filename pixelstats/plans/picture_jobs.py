@@ -18,23 +18,34 @@ from pixelstats.functions.colour import (
 )
 from pixelstats.functions.paths import collection_of, file_name
 from pixelstats.functions.time import utc_month
-from pixelstats.jvm import SUBJECT_FUNCTION
+from pixelstats.jvm import OBJECTS_FUNCTION, PREVIEW_FUNCTION, SUBJECT_FUNCTION
 from pixelstats.operators import coverage as cov
-from pixelstats.operators import sinks
+from pixelstats.operators import palettes, sinks
+from pixelstats.operators.archives import write_archives
 from pixelstats.operators.components import connected_components
-from pixelstats.operators.histogram import colour_histogram, counted_images, decoded_pixels
+from pixelstats.operators.histogram import (
+    colour_histogram,
+    counted_images,
+    decoded_pixels,
+    once,
+)
 from pixelstats.operators.synth import encoded, write_files
 from pixelstats.plans import analyse
 from pixelstats.plans.image_jobs import corpus, histogram, image_files
 from pixelstats.plans.similarity_jobs import image_shares, near_duplicates
-from pixelstats.session import new_scratch_folder, stage
-from pixelstats.sources.corpus import DEFAULT_FILE_PATTERN, scan_image_folder
+from pixelstats.session import new_scratch_folder, prepare, stage
+from pixelstats.sources.corpus import DEFAULT_FILE_PATTERN, rebalance_images, scan_image_folder
+from pixelstats.sources.tables import IMAGE_SPECS, read_table
 
 SUBJECT_COLOURS = "subject_colours"
 PLAIN_IMAGES = "plain_images"
 PICTURES = "pictures"
 FOLDER_REPORT = "folder_report"
 CONVERSIONS = "conversions"
+ARCHIVE_INDEX = "archive_index"
+PREVIEWS = "previews"
+OBJECTS = "objects"
+OBJECT_COUNTS = "object_counts"
 
 
 def _write(rows: DataFrame, output_path: str, name: str) -> DataFrame:
@@ -152,6 +163,26 @@ def analyse_folders(
     return _write(report, out, FOLDER_REPORT)
 
 
+def _png_name() -> Column:
+    """A file name made from ``image_path`` alone, so that it is the same in every run."""
+    stem = F.substring(F.regexp_replace(file_name("image_path"), "[^A-Za-z0-9]+", "_"), 1, 60)
+    digest = F.substring(F.sha2("image_path", 256), 1, 32)
+    return F.concat(F.lit("p"), stem, F.lit("-"), digest, F.lit(".png"))
+
+
+def _channel_sums(spark: SparkSession, folder: str) -> DataFrame:
+    """file_name, width, height, r_sum, g_sum and b_sum of the images in a folder."""
+    files = scan_image_folder(spark, folder).select(F.col("path").alias("image_path"), "content")
+
+    def total(channel) -> Column:
+        weighted = F.zip_with("colours", "pixels", lambda c, n: channel(c).cast("bigint") * n)
+        return F.aggregate(weighted, F.lit(0).cast("bigint"), lambda a, b: a + b)
+
+    return counted_images(files, quantise=False).select(
+        file_name("image_path").alias("file_name"), "width", "height",
+        total(red).alias("r_sum"), total(green).alias("g_sum"), total(blue).alias("b_sum"))
+
+
 def convert_corpus(
     spark: SparkSession, tables_dir: str, output_path: str | None = None
 ) -> DataFrame:
@@ -162,28 +193,16 @@ def convert_corpus(
     of the file that was written for it, as read back.
     """
     out = (output_path or new_scratch_folder(spark, "converted")).rstrip("/")
-    stem = F.substring(F.regexp_replace(file_name("image_path"), "[^A-Za-z0-9]+", "_"), 1, 60)
-    digest = F.substring(F.sha2("image_path", 256), 1, 32)
     images = decoded_pixels(image_files(spark, tables_dir).select(
         F.col("path").alias("image_path"), "content")).withColumn(
-        "file_name", F.concat(F.lit("p"), stem, F.lit("-"), digest, F.lit(".png")))
+        "file_name", _png_name())
     written = _write(
         write_files(encoded(images.withColumnRenamed("data", "rgb"), F.lit("png")),
                     f"{out}/images", keep=("image_path", "reason")), out, CONVERSIONS)
     sinks.write_rejected_images(cov.rejected_images(written), out)
-    files = scan_image_folder(spark, f"{out}/images").select(
-        F.col("path").alias("image_path"), "content")
-    counts = counted_images(files, quantise=False)
-
-    def total(channel) -> Column:
-        weighted = F.zip_with("colours", "pixels", lambda c, n: channel(c).cast("bigint") * n)
-        return F.aggregate(weighted, F.lit(0).cast("bigint"), lambda a, b: a + b)
-
-    read = counts.select(file_name("image_path").alias("file_name"), "width", "height",
-                         total(red).alias("r_sum"), total(green).alias("g_sum"),
-                         total(blue).alias("b_sum"))
     return written.where(F.col("path").isNotNull()).select("image_path", "file_name").join(
-        read, "file_name").select("image_path", *read.columns)
+        _channel_sums(spark, f"{out}/images"), "file_name").select(
+        "image_path", "file_name", "width", "height", "r_sum", "g_sum", "b_sum")
 
 
 def collection_colour_trend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -211,3 +230,75 @@ def collection_colour_trend(spark: SparkSession, tables_dir: str, k: int = 10) -
         "coverage_percentage",
         F.when(follows, F.col("coverage_percentage") - F.lag("coverage_percentage").over(before))
         .alias("change"))
+
+
+def match_palettes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The pictures that come closest to each colour mix that an image specification asks for."""
+    mixes = stage(palettes.wanted_mixes(read_table(spark, tables_dir, IMAGE_SPECS)), "mixes")
+    shares = image_shares(stage(histogram(spark, tables_dir), "histogram"))
+    return palettes.matching_images(mixes, shares, k)
+
+
+def pack_files(
+    spark: SparkSession,
+    tables_dir: str,
+    output_path: str | None = None,
+    archive_bytes: int = 4 << 20,
+) -> DataFrame:
+    """Pack all files of the store into few archives, and write an index of where each one lies.
+
+    Later runs can then read a few large files instead of opening every small one.
+    """
+    out = (output_path or new_scratch_folder(spark, "archives")).rstrip("/")
+    files = image_files(spark, tables_dir).select(F.col("path").alias("image_path"), "content")
+    return _write(write_archives(files, f"{out}/archives", archive_bytes), out, ARCHIVE_INDEX)
+
+
+def _pictures(spark: SparkSession, tables_dir: str, function: str, argument: int) -> DataFrame:
+    """image_path and the fields that a function of the image codec returns for each corpus file."""
+    prepare(spark)
+    files = rebalance_images(corpus(spark, tables_dir).select("image_path", "content"))
+    return files.select("image_path", once(f"{function}(content, {int(argument)})").alias("d")
+                        ).select("image_path", "d.*")
+
+
+def make_previews(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, max_side: int = 128
+) -> DataFrame:
+    """Write a small PNG copy of every picture, at most ``max_side`` pixels wide and tall.
+
+    Also writes these rows and the unreadable files. The channel sums are those of the written file,
+    as read back.
+    """
+    out = (output_path or new_scratch_folder(spark, "previews")).rstrip("/")
+    images = _pictures(spark, tables_dir, PREVIEW_FUNCTION, max_side).withColumn(
+        "file_name", _png_name())
+    written = stage(write_files(encoded(images, F.lit("png")), f"{out}/images",
+                                keep=("image_path", "reason")), "previews")
+    sinks.write_rejected_images(cov.rejected_images(written), out)
+    if written.where(F.col("path").isNotNull()).isEmpty():
+        return spark.createDataFrame([], "image_path string, file_name string, width int, "
+                                     "height int, r_sum bigint, g_sum bigint, b_sum bigint")
+    return _write(written.where(F.col("path").isNotNull()).select("image_path", "file_name").join(
+        _channel_sums(spark, f"{out}/images"), "file_name").select(
+        "image_path", "file_name", "width", "height", "r_sum", "g_sum", "b_sum"), out, PREVIEWS)
+
+
+def measure_objects(
+    spark: SparkSession, tables_dir: str, output_path: str | None = None, min_pixels: int = 10
+) -> DataFrame:
+    """Size, place and mean colour of each separate object that a picture shows.
+
+    An object is a connected part of the picture's subject (see :func:`analyse_subjects`) with at
+    least ``min_pixels`` pixels. Also writes how many each readable image has, and the unreadable
+    files.
+    """
+    out = output_path or new_scratch_folder(spark, "objects")
+    images = stage(_pictures(spark, tables_dir, OBJECTS_FUNCTION, min_pixels), "objects")
+    sinks.write_rejected_images(cov.rejected_images(images), out)
+    _write(images.where(F.col("reason").isNull()).select(
+        "image_path", F.size("objects").alias("objects")), out, OBJECT_COUNTS)
+    return _write(images.select("image_path", F.inline("objects")).select(
+        "image_path", "x", "y", "width", "height", "pixel_count",
+        *[(F.col(f"{c}_sum") / F.col("pixel_count")).alias(f"mean_{c}") for c in "rgb"],
+    ), out, OBJECTS)

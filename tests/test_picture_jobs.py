@@ -165,3 +165,64 @@ def test_converted_files_hold_the_same_pixels(spark, sf001, scratch):
         f for f in os.listdir(f"{scratch}/images") if not f.startswith(".")}
     rejected = spark.read.parquet(f"{scratch}/rejected_images").count()
     assert rejected == J.image_files(spark, sf001).count() - len(want)
+
+
+def _objects(pixels, least):
+    """Connected parts of what a plain flood fill from the edge leaves over."""
+    h, w = pixels.shape
+    edge = [(y, x) for y in range(h) for x in range(w) if y in (0, h - 1) or x in (0, w - 1)]
+    counts = Counter(int(pixels[p]) for p in edge)
+    colour = min(counts, key=lambda c: (-counts[c], c))
+
+    def fill(start, allowed):
+        seen, todo = set(start), list(start)
+        while todo:
+            y, x = todo.pop()
+            for p in ((y - 1, x), (y + 1, x), (y, x - 1), (y, x + 1)):
+                if 0 <= p[0] < h and 0 <= p[1] < w and p not in seen and allowed(p):
+                    seen.add(p)
+                    todo.append(p)
+        return seen
+
+    done = fill({p for p in edge if pixels[p] == colour}, lambda p: pixels[p] == colour)
+    out = []
+    for first in ((y, x) for y in range(h) for x in range(w)):
+        if first not in done:
+            part = fill({first}, lambda p: p not in done)
+            done |= part
+            ys, xs = zip(*part)
+            if len(part) >= least:
+                out.append((first[1], first[0], max(xs) - min(xs) + 1, max(ys) - min(ys) + 1,
+                            len(part), round(sum(int(pixels[p]) for p in part) / len(part), 9)))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("least", [1, 4])
+def test_objects_match_a_plain_fill(spark, mazes, scratch, least):
+    root, grids = mazes
+    got = defaultdict(list)
+    for r in P.measure_objects(spark, root, scratch, min_pixels=least).collect():
+        assert r.mean_r == r.mean_g == r.mean_b or r.image_path not in grids
+        got[r.image_path].append((r.x, r.y, r.width, r.height, r.pixel_count, round(r.mean_r, 9)))
+    want = {p: _objects(g & 0xFF, least) for p, g in grids.items()}
+    assert {p: sorted(got[p]) for p in grids} == want
+    counts = spark.read.parquet(f"{scratch}/{P.OBJECT_COUNTS}").collect()
+    assert {r.image_path: r.objects for r in counts if r.image_path in grids} == {
+        p: len(v) for p, v in want.items()}
+
+
+@pytest.mark.parametrize("max_side", [1, 5, 128])
+def test_previews_are_means_of_areas(spark, mazes, scratch, max_side):
+    root, grids = mazes
+    rows = {r.image_path: r for r in P.make_previews(spark, root, scratch, max_side).collect()}
+    assert len({r.file_name for r in rows.values()}) == len(rows)
+    for path, grid in grids.items():
+        grid, r = grid & 0xFF, rows[path]
+        (h, w), longer = grid.shape, max(grid.shape)
+        if longer > max_side:
+            h, w = (max(1, (2 * n * max_side + longer) // (2 * longer)) for n in (h, w))
+        # Each source pixel is repeated so that every preview pixel covers whole ones.
+        fine = np.repeat(np.repeat(grid, h, axis=0), w, axis=1)
+        means = fine.reshape(h, grid.shape[0], w, grid.shape[1]).mean(axis=(1, 3))
+        assert (r.width, r.height) == (w, h)
+        assert r.r_sum == r.g_sum == r.b_sum == np.floor(means + 0.5 + 1e-9).sum()
