@@ -40,10 +40,19 @@ navigation newsletter notice notices pagination popup promo promoted promotion r
 search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
-                  re.S)
+# Words that only say which part of a page or list an element is, and nothing about its content.
+_PLACE_WORDS = frozenset("""
+area bar block body bottom box container content inner item items left link links list main outer
+page panel post posts right section site slot top user wrap wrapper
+""".split())
+
+# A tag, comment or quoted value that never ends runs to the end of the page.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:=\s*(?:"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))|[^>=]+|=)*+)(?:>|\Z)""", re.S)
 _MARKS = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""",
                     re.I)
+_BESIDE = frozenset([*_BLOCKS, "span", "ins"])  # elements that a class can mark as no text
 _WORD = re.compile(r"[a-z]+|[A-Z][a-z]*|[A-Z]+")
 
 
@@ -84,12 +93,23 @@ def _marked(attributes: str) -> bool:
         return True
     for name, value in _MARKS.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role") and any(
-                w.lower() in _AROUND_WORDS for w in _WORD.findall(value)):
+        if name in ("class", "id", "role") and any(map(_names_surroundings, value.split())):
             return True
     return False
 
 
+def _names_surroundings(name: str) -> bool:
+    """Whether a class like ``cookie-notice`` names surroundings; ``share-price`` does not."""
+    words = [w.lower() for w in _WORD.findall(name)]
+    return any(w in _AROUND_WORDS for w in words) and all(
+        w in _AROUND_WORDS or w in _PLACE_WORDS for w in words)
+
+
+def _is_block(name: str) -> bool:
+    """Whether a class can mark the element: not one that never closes, nor one within a sentence."""
+    return name in _BESIDE or "-" in name
+
+
 def blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, with white space made plain."""
     found: list[Block] = []
@@ -134,7 +154,7 @@ def blocks(html: str) -> list[Block]:
                 now = close()
             now.pieces.append(" ")
             last_break = at
-        elif name in _BLOCKS or (not closing and _marked(attributes)):
+        elif name in _BLOCKS or (not closing and _is_block(name) and _marked(attributes)):
             links = 0
             if closing:
                 if any(t[0] == name for t in open_tags):
@@ -193,10 +213,14 @@ def _unwrap(found: list[Block], rules: Rules) -> None:
         b.around = b.around or bool(b.wrappers)
 
 
-def _first_pass(block: Block, rules: Rules) -> None:
+def _density(text: str) -> float:
+    """Share of stop words."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
+
+
+def _first_pass(block: Block, density: float, known_language: bool, rules: Rules) -> None:
     size = len(block.text)
-    words = block.text.lower().split()
-    density = sum(w.strip(".,;:!?\"'()") in STOP_WORDS for w in words) / len(words)
     if block.around or block.linked > rules.most_links * size:
         block.label = False
     elif size < rules.short or block.heading:
@@ -206,22 +230,25 @@ def _first_pass(block: Block, rules: Rules) -> None:
     elif density >= rules.few_stop_words:
         block.leaning = True
     elif not block.article:
-        block.label = False
+        block.label = not known_language and size > rules.long
 
 
 def main_text(html: str | None, rules: Rules = Rules()) -> str:
     """The article of a page: its text blocks, joined by empty lines.
 
     The first pass decides blocks by where they stand, link density, length and the density of
-    stop words. Blocks it leaves open take the label of the nearest decided blocks before and
+    stop words, or without the last where no long block has any: the language is then unknown. Blocks it leaves open take the label of the nearest decided blocks before and
     after; between two different ones, headings follow the later block and the others the nearer
     one. Neighbours count only within the same article element. An article without any decided
     text in it is text as a whole.
     """
     found = blocks(html or "")
     _unwrap(found, rules)
-    for b in found:
-        _first_pass(b, rules)
+    densities = [_density(b.text) for b in found]
+    known_language = any(d >= rules.few_stop_words for b, d in zip(found, densities)
+                         if len(b.text) > rules.long and not b.around)
+    for b, density in zip(found, densities):
+        _first_pass(b, density, known_language, rules)
     at, before, after = 0, {}, [None] * len(found)
     known: dict[int, tuple[int, bool]] = {}
     for b, i in zip(reversed(found), range(len(found) - 1, -1, -1)):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pixelstats.llm.html_text import extract_text, main_text
 
 STORY = "It was the first of the days on which they were not with the others in the old house. "
@@ -43,6 +45,31 @@ def test_wrappers_of_the_whole_page_are_no_marks():
     assert long not in main_text("".join(short) + notice)
 
 
+def test_marks_of_small_elements_and_parts_of_names_hide_nothing():
+    story = STORY.strip()
+    for mark in ('<img class="promo-banner">', '<input class="search">', '<a class="share">x</a>'):
+        assert main_text(f"<article><p>{STORY}</p>{mark}<p>{STORY}</p></article>").count(story) == 2
+    code = '<pre>x = 1 <span class="hljs-comment"># the first</span></pre>'
+    price = '<p class="share-price">It fell by 3.</p>'
+    assert main_text(f"<article>{code}{price}</article>") == "x = 1 # the first\n\nIt fell by 3."
+
+
+def test_languages_without_stop_words():
+    for text in ("Nel mezzo cammin nostra vita mi ritrovai selva oscura. " * 5,
+                 "Litwo, Ojczyzno moja! ty jesteś jak zdrowie; ile cię trzeba cenić. " * 5,
+                 "天地玄黃宇宙洪荒日月盈昃辰宿列張" * 20):
+        html = f'<div>{text}</div><div class="cookie-notice">{text}</div>'
+        assert main_text(f'<div><a href="/">Home</a></div>{html}') == text.strip()
+
+
+def test_tags_that_never_end():
+    start = time.process_time()
+    assert main_text("<article>one " + "<a " * 40_000) == "one"
+    assert main_text("<article>one " + "<a href='" * 40_000) == "one"
+    assert main_text('<article><p title="5" tall">one</p><a href="x">two</a></article>') == "one"
+    assert time.process_time() - start < 1
+
+
 def test_odd_pages(spark):
     assert [main_text(x) for x in (None, "", "<", "<p", "<!--", "<script>x")] == [
         "", "", "", "", "", ""]
