@@ -97,7 +97,8 @@ _CODEC = "pixelstats.jvm.ImageCodec"
 _COUNTER = "pixelstats.jvm.ColourCounter"
 _PICTURES = "pixelstats.jvm.Pictures"
 _lock = threading.Lock()
-_built_jar: str | None = None
+_built_jars: dict[str, str] = {}
+_added: set[tuple[int, str]] = set()
 _registered: set[int] = set()
 
 
@@ -107,39 +108,49 @@ def _spark_jars_dir() -> str:
     return os.path.join(_find_spark_home(), "jars")
 
 
-def build_codec_jar() -> str:
-    """Compile the Java sources into a jar in a fresh driver-side folder; return its path."""
-    global _built_jar
+def build_jar(sources: list[str], name: str) -> str:
+    """Compile Java sources into a jar in a fresh driver-side folder, once per driver process."""
     with _lock:
-        if _built_jar and os.path.exists(_built_jar):
-            return _built_jar
+        if name in _built_jars and os.path.exists(_built_jars[name]):
+            return _built_jars[name]
         missing = [tool for tool in ("javac", "jar") if shutil.which(tool) is None]
         if missing:
             raise RuntimeError(
-                f"building the image codec needs a JDK ({', '.join(missing)} not found); "
-                "install one on the driver or set spark.pixelstats.codecJar to a built jar"
+                f"building {name} needs a JDK ({', '.join(missing)} not found); "
+                f"install one on the driver or set spark.pixelstats.{name}Jar to a built jar"
             )
-        work = tempfile.mkdtemp(prefix="pixelstats-codec-")
+        work = tempfile.mkdtemp(prefix=f"pixelstats-{name}-")
         classes = os.path.join(work, "classes")
         os.makedirs(classes)
         classpath = os.pathsep.join(glob.glob(os.path.join(_spark_jars_dir(), "*.jar")))
         subprocess.run(
-            ["javac", "-nowarn", "--release", "17", "-cp", classpath, "-d", classes, *_SOURCES],
+            ["javac", "-nowarn", "--release", "17", "-cp", classpath, "-d", classes, *sources],
             check=True,
             capture_output=True,
         )
-        jar = os.path.join(work, "pixelstats-codec.jar")
+        jar = os.path.join(work, f"pixelstats-{name}.jar")
         subprocess.run(["jar", "cf", jar, "-C", classes, "."], check=True, capture_output=True)
-        _built_jar = jar
+        _built_jars[name] = jar
         return jar
 
 
+def java_object(spark: SparkSession, sources: list[str], name: str, class_name: str):
+    """A new object of a class compiled from ``sources``, which executors can load as well."""
+    jar = spark.conf.get(f"spark.pixelstats.{name}Jar", None) or build_jar(sources, name)
+    key = (spark._jsparkSession.hashCode(), name)
+    if key not in _added:
+        spark.sql(f"ADD JAR '{jar}'")
+        _added.add(key)
+    loader = spark._jsparkSession.sharedState().jarClassLoader()
+    return loader.loadClass(class_name).newInstance()
+
+
 def register_image_codec(spark: SparkSession) -> None:
     """Make pixelstats_decode and pixelstats_encode callable in this session's SQL."""
     key = spark._jsparkSession.hashCode()
     if key in _registered:
         return
-    jar = spark.conf.get("spark.pixelstats.codecJar", None) or build_codec_jar()
+    jar = spark.conf.get("spark.pixelstats.codecJar", None) or build_jar(_SOURCES, "codec")
     spark.sql(f"ADD JAR '{jar}'")
     spark.udf.registerJavaFunction(DECODE_FUNCTION, _CODEC + "$Decode", DECODED_TYPE)
     spark.udf.registerJavaFunction(ENCODE_FUNCTION, _CODEC + "$Encode", BinaryType())
