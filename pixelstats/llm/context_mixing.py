@@ -1,37 +1,30 @@
-"""A compressor's model of text: bit predictors in hashed contexts, mixed by online learning.
+"""The code in which the language model writes bytes, and access to the model itself.
 
-Bytes are written as bits of a Huffman code. Each bit has one predictor per context: the two bytes
-before, the four bytes before, and the word so far. A predictor is a slot of a hashed table that
-counted the bits after its context over the training texts. A mixer adds their log odds with
-weights that it corrects after every bit; one of two sets of weights applies, depending on whether
-the word so far is known.
+The model, ``ContextMixing.java``, handles every bit of every text and therefore runs in the JVM. It
+is compiled at first use; ``spark.pixelstats.mixingJar`` may name a built jar instead.
 """
 
 from __future__ import annotations
 
 import heapq
+import os
 from dataclasses import dataclass
 
-import numpy as np
+from pyspark.sql import SparkSession
 
-CONTEXTS = 3
-PADDING = 4  # line ends before each text, which give its first bytes a context
-PASSAGE = 512  # bytes after which the mixer starts afresh, so that long texts run side by side
-_BASE = 0x9E3779B97F4A7C15
-_BACK = pow(_BASE, -1, 1 << 64)
-_START = np.array([[0.30], [0.45], [0.45], [0.45], [0.70], [0.0]], np.float32)
+from pixelstats.jvm import java_object
 
 
 @dataclass
 class Code:
     """Huffman code of bytes: per byte its length, and per place the tree node and the bit."""
 
-    lengths: np.ndarray
-    nodes: np.ndarray
-    bits: np.ndarray
+    lengths: bytes
+    nodes: bytes
+    bits: bytes
 
     @staticmethod
-    def fit(counts: np.ndarray) -> Code:
+    def fit(counts: list[int]) -> Code:
         heap = [(int(c) + 1, b, b) for b, c in enumerate(counts)]
         heapq.heapify(heap)
         parent: dict[int, tuple[int, int]] = {}
@@ -46,114 +39,15 @@ class Code:
             path = []
             while b in parent:
                 b, bit = parent[b]
-                path.append((b, bit))
+                path.append((b - 256, bit))
             paths.append(path[::-1])
-        lengths = np.array([len(p) for p in paths])
-        both = np.zeros((2, 256, lengths.max()), np.uint32)
-        for b, path in enumerate(paths):
-            both[:, b, :len(path)] = np.array(path).T
-        return Code(lengths, both[0], both[1].astype(bool))
+        longest = max(map(len, paths))
+        padded = [step for p in paths for step in p + [(0, 0)] * (longest - len(p))]
+        return Code(bytes(map(len, paths)), bytes(n for n, _ in padded),
+                    bytes(b for _, b in padded))
 
 
-def _contexts(data: np.ndarray) -> list[np.ndarray]:
-    """Hashes of what stands before each byte: two bytes, four bytes, and the word so far."""
-    before = [np.concatenate((np.full(i, 10, np.uint32), data[:-i])) for i in range(1, 5)]
-    two = before[0] | before[1] << np.uint32(8)
-    four = two | before[2] << np.uint32(16) | before[3] << np.uint32(24)
-    n = len(data)
-    power, back = np.full((2, n), np.uint64(1))
-    power[1:], back[1:] = _BASE, _BACK
-    power, back = np.cumprod(power), np.cumprod(back)
-    sums = np.concatenate((np.zeros(1, np.uint64),
-                           np.cumsum((data + np.uint64(1)) * power, dtype=np.uint64)))
-    place = np.arange(n)
-    after = np.concatenate(([True], (data[:-1] == 32) | (data[:-1] == 10)))
-    start = np.maximum.accumulate(np.where(after, place, 0))
-    word = (sums[:n] - sums[start]) * back[start]
-    mix = np.uint32(0x85EBCA6B)
-    return [two * mix, (four ^ four >> np.uint32(15)) * mix + np.uint32(1),
-            (word >> np.uint64(32)).astype(np.uint32) * mix + np.uint32(2)]
-
-
-def _decisions(texts: list[bytes], code: Code, bits: int):
-    """Table slots (one row per context) and bits of all texts, and the bits of each text."""
-    lead = b"\n" * PADDING
-    data = np.frombuffer(b"".join([lead + t for t in texts]), np.uint8).astype(np.uint32)
-    sizes = np.array([len(t) for t in texts])
-    ends = np.cumsum(sizes + PADDING)
-    coded = np.ones(len(data), bool)
-    for i in range(PADDING):
-        coded[ends - sizes - PADDING + i] = False
-    own = data[coded]
-    lengths = code.lengths[own]
-    total = np.cumsum(lengths)
-    at = np.repeat(np.arange(len(own), dtype=np.int32), lengths)
-    depth = np.arange(len(at)) - np.repeat(total - lengths, lengths)
-    path = own[at] * np.uint32(code.nodes.shape[1]) + depth.astype(np.uint32)
-    node = code.nodes.ravel()[path] * np.uint32(0x9E3779B1)
-    slots = np.empty((CONTEXTS, len(at)), np.uint32)
-    for row, context in zip(slots, _contexts(data)):
-        x = context[coded][at] + node
-        x ^= x >> np.uint32(16)
-        x *= np.uint32(0x7FEB352D)
-        np.right_shift(x, np.uint32(32 - bits), out=row)
-    return slots, code.bits.ravel()[path], total, np.cumsum(sizes)
-
-
-def count_bits(texts: list[bytes], code: Code, bits: int, counts: np.ndarray) -> None:
-    """Add the bits after each context to ``counts`` (contexts, 2**bits, 2)."""
-    slots, ones, _, _ = _decisions(texts, code, bits)
-    for row, table in zip(slots, counts):
-        np.add.at(table.reshape(-1), row * np.uint32(2) + ones, table.dtype.type(1))
-
-
-def log_odds(counts: np.ndarray) -> np.ndarray:
-    """What each slot predicts; exactly 0 where nothing was counted."""
-    odds = np.log((counts[..., 1] + 0.3) / (counts[..., 0] + 0.3))
-    return np.clip(odds, -12, 12).astype(np.float32)
-
-
-def total_bits(texts: list[bytes], code: Code, tables: np.ndarray, rate: float = 0.015) -> np.ndarray:
-    """Bits that the model needs for each text."""
-    bits = int(tables.shape[1]).bit_length() - 1
-    slots, ones, total, ends = _decisions(texts, code, bits)
-    total = np.concatenate(([0], total))
-    cuts, owner, at = [], [], 0
-    for i, end in enumerate(ends.tolist()):
-        starts = list(range(at, end, PASSAGE))
-        cuts += [(total[a], total[min(a + PASSAGE, end)]) for a in starts]
-        owner += [i] * len(starts)
-        at = end
-    if not cuts:
-        return np.zeros(len(texts))
-    spans = np.array(cuts)
-    order = np.argsort(spans[:, 0] - spans[:, 1], kind="stable")
-    first, lengths = spans[order, 0], np.diff(spans[order], axis=1)[:, 0]
-    alive = len(lengths) - np.searchsorted(lengths[::-1], np.arange(lengths[0]), side="right")
-    # put the passages side by side: all first bits, then all second bits, and so on
-    starts = np.cumsum(alive) - alive
-    lane = np.arange(len(ones), dtype=np.int64) - np.repeat(starts, alive)
-    place = first[lane] + np.repeat(np.arange(len(alive)), alive)
-    sign = np.where(ones[place], np.float32(1), np.float32(-1))
-    inputs = np.zeros((2 * CONTEXTS, len(ones)), np.float32)
-    odds = [table[row[place]] for table, row in zip(tables, slots)]
-    new = odds[-1] == 0
-    for i, x in enumerate(odds):
-        np.multiply(x, sign, out=x)  # towards the bit that comes
-        np.multiply(x, ~new, out=inputs[i])
-        np.multiply(x, new, out=inputs[CONTEXTS + i])
-    weights = np.repeat(_START, len(lengths), axis=1)
-    cost = np.zeros(len(lengths))
-    product = np.ones(len(lengths))
-    for step, n in enumerate(alive.tolist()):
-        x = inputs[:, starts[step]:starts[step] + n]
-        w = weights[:, :n]
-        odds_against = np.exp(-np.clip(np.einsum("ij,ij->j", w, x), -12, 12))
-        surprise = 1 + odds_against
-        product[:n] *= surprise
-        w += x * (rate * (odds_against / surprise))
-        if step % 32 == 31:
-            cost += np.log2(product)
-            product[:] = 1
-    cost += np.log2(product)
-    return np.bincount(np.array(owner)[order], cost, minlength=len(texts))
+def context_mixing(spark: SparkSession):
+    """The JVM object that counts words, learns the model and scores texts."""
+    source = os.path.join(os.path.dirname(__file__), "ContextMixing.java")
+    return java_object(spark, [source], "mixing", "pixelstats.llm.ContextMixing")

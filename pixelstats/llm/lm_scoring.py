@@ -2,163 +2,63 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-from itertools import chain
+import math
 
-import numpy as np
-import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pixelstats.llm.context_mixing import CONTEXTS, Code, count_bits, log_odds, total_bits
-from pixelstats.session import ship_package, stage
+from pixelstats.llm.context_mixing import Code, context_mixing
+from pixelstats.session import stage
 
-END = b"\n"
-PART_BYTES = 1 << 20
-CHUNK = 1 << 16
 COMMON = 1 << 20
 SMOOTHING = 0.1
+TASK_BYTES = 32 << 20
 
 
-def _words(text: str | None) -> list[bytes]:
-    return [*(text or "").encode("utf-8", "surrogatepass").lower().split(), END]
+def table_bits(size: int, max_bits: int) -> int:
+    """Slots of a context's table, as a power of two, for ``size`` bytes of training text.
 
-
-def _hash(word: bytes) -> int:
-    return xxhash.xxh64_intdigest(word) - (1 << 63)
-
-
-def _slices(batches: Iterator[pd.DataFrame], rows: int = 500) -> Iterator[pd.DataFrame]:
-    """Fewer rows at a time, since the words of a text take many times its own memory."""
-    for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.iloc[at:at + rows]
-
-
-def _parts(texts: list[bytes]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Texts in groups of about a megabyte; longer texts are cut."""
-    rows, own, size = [], [], 0
-    for i, text in enumerate(texts):
-        for at in range(0, max(1, len(text)), PART_BYTES):
-            rows.append(i)
-            own.append(text[at:at + PART_BYTES])
-            size += len(own[-1])
-            if size >= PART_BYTES:
-                yield rows, own
-                rows, own, size = [], [], 0
-    if rows:
-        yield rows, own
-
-
-def _word_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of words by hash (``kind`` 0) and of bytes (``kind`` 1)."""
-    for batch in _slices(batches):
-        words = [_words(t) for t in batch["text"]]
-        counts = Counter(chain.from_iterable(words))
-        letters = np.zeros(256, np.int64)
-        for w in words:
-            letters += np.bincount(np.frombuffer(b" ".join(w), np.uint8), minlength=256)
-        yield pd.DataFrame({
-            "kind": [0] * len(counts) + [1] * 256,
-            "key": [*map(_hash, counts), *range(256)], "n": [*counts.values(), *letters]})
-
-
-def _learn(train: DataFrame, code: Code, bits: int) -> np.ndarray:
-    """Log odds of all table slots, counted over all training texts."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((CONTEXTS, 1 << bits, 2), np.uint32)
-        for batch in _slices(batches):
-            for _, own in _parts([b" ".join(_words(t)) for t in batch["text"]]):
-                count_bits(own, code, bits, counts)
-        for i, own in enumerate(counts.reshape(-1, min(CHUNK, 1 << bits), 2)):
-            if own.any():
-                yield pd.DataFrame({"chunk": [i], "counts": [own.tobytes()]})
-
-    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for i, own in zip(batch["chunk"], batch["counts"]):
-                own = np.frombuffer(own, np.uint32).astype(np.int64)
-                sums[i] = sums[i] + own if i in sums else own
-        for i, own in sums.items():
-            odds = log_odds(own.reshape(-1, 2)).astype(np.float16)
-            yield pd.DataFrame({"chunk": [i], "odds": [odds.tobytes()]})
-
-    tasks = 2 * train.sparkSession.sparkContext.defaultParallelism  # each sends a whole table
-    found = (train.coalesce(tasks).mapInPandas(count, "chunk int, counts binary")
-             .repartition("chunk").mapInPandas(merge, "chunk int, odds binary").toPandas())
-    tables = np.zeros((CONTEXTS << bits) // min(CHUNK, 1 << bits) * min(CHUNK, 1 << bits),
-                      np.float16).reshape(-1, min(CHUNK, 1 << bits))
-    for i, odds in zip(found["chunk"], found["odds"]):
-        tables[i] = np.frombuffer(odds, np.float16)
-    return tables.reshape(CONTEXTS, -1)
+    Distinct contexts grow about as the square root of the text, and so do the slots.
+    """
+    return max(12, min(max_bits, round(math.log2(128 * math.sqrt(size + 1)))))
 
 
 def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    bits: int = 22) -> DataFrame:
+                    max_bits: int = 24) -> DataFrame:
     """Log10 probability of every text under the context mixing model and under word counts.
 
     The tenth of the documents whose CRC-32 of the key as text is divisible by ten is held out;
     everything is learned from all others. A text is its words in lower case (A-Z only) and one
-    end. The table of each context has 2**``bits`` slots, which bounds the model whatever the size
-    of the corpus. ``base_score`` adds up the smoothed shares of the single words among the
-    training words; words of a millionth share and more are looked up in a table of bounded size,
-    the others by a join.
+    end. The model grows with the training text up to 2**``max_bits`` slots for each of its three
+    contexts (4 bytes a slot in an executor, 8 in a training task). ``base_score`` adds up the
+    smoothed shares of the single words among the training words; words of a millionth share and
+    more are looked up in a table of bounded size, the others by a join.
 
     Returns one row per input row: the key, ``held_out``, ``n_tokens``, ``n_known`` (tokens that
     occur in training), ``train_tokens``, ``base_score``, ``score`` and ``bits_per_byte``. Null and
     empty texts have the end only. A null key counts as the empty text in the choice of part.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    mixing = context_mixing(spark)
     remainder = F.crc32(F.coalesce(docs[key].cast("string"), F.lit("")).cast("binary")) % 10
-    own = docs.select(docs[key].alias("key"), docs[text].cast("string").alias("text"),
-                      (remainder == 0).alias("held_out"))
+    own = docs.select(docs[key].alias("key"), (remainder == 0).alias("held_out"),
+                      docs[text].cast("string").cast("binary").alias("text"))
     train = own.where(~F.col("held_out")).select("text")
-    counts = stage(train.mapInPandas(_word_counts, "kind int, key long, n long")
+    counts = stage(DataFrame(mixing.words(train._jdf), spark)
                    .groupBy("kind", "key").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
     words = counts.where("kind = 0")
-    letters = np.zeros(256, np.int64)
-    for r in counts.where("kind = 1").collect():
-        letters[r["key"]] = r["n"]
+    letters = {r["key"]: r["n"] for r in counts.where("kind = 1").collect()}
     n_words, n_kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    common = words.where(F.col("n") >= n_words / COMMON).select("key", "n").toPandas().sort_values(
-        "key")
-    common_keys, common_logs = common["key"].to_numpy(), np.log10(common["n"].to_numpy() + SMOOTHING)
-    code = Code.fit(letters)
-    tables = _learn(train, code, bits)
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = tables.astype(np.float32)
-        for batch in _slices(batches):
-            texts = [_words(t) for t in batch["text"]]
-            streams, cost = [b" ".join(w) for w in texts], np.zeros(len(texts))
-            for rows, parts in _parts(streams):
-                np.add.at(cost, rows, total_bits(parts, code, model))
-            places = {w: i for i, w in enumerate(set(chain.from_iterable(texts)))}
-            keys = np.fromiter(map(_hash, places), np.int64, len(places))
-            at = np.minimum(np.searchsorted(common_keys, keys), max(len(common_keys) - 1, 0))
-            known = common_keys[at] == keys if len(common_keys) else np.zeros(len(keys), bool)
-            logs = np.where(known, common_logs[at], 0) if len(common_keys) else np.zeros(len(keys))
-            n_common, base, rare = [], [], []
-            for w in texts:
-                place = np.fromiter(map(places.__getitem__, w), np.int64, len(w))
-                common_here = known[place]
-                n_common.append(int(common_here.sum()))
-                base.append(float(logs[place].sum()))
-                rare.append(keys[place[~common_here]])
-            yield pd.DataFrame({
-                "key": batch["key"], "held_out": batch["held_out"],
-                "n_tokens": [len(w) for w in texts], "n_common": n_common, "base": base,
-                "rare": rare, "bits": cost, "bytes": [len(s) for s in streams]})
-
-    kind = docs.schema[key].dataType.simpleString()
-    scored = stage(own.mapInPandas(
-        score, f"key {kind}, held_out boolean, n_tokens long, n_common long, base double, "
-               "rare array<long>, bits double, bytes long"), "scores").withColumn(
-        "row", F.monotonically_increasing_id())
+    common = words.where(F.col("n") >= n_words / COMMON).select(
+        "key", F.log10(F.col("n") + SMOOTHING)).sort("key")
+
+    code = Code.fit([letters.get(b, 0) for b in range(256)])
+    size = sum(letters.values())
+    model = mixing.train(train._jdf, size // TASK_BYTES + 1, table_bits(size, max_bits),
+                         code.lengths, code.nodes, code.bits)
+    scored = stage(DataFrame(mixing.score(spark.sparkContext._jsc, own._jdf, model,
+                                          common._jdf.collectAsList()), spark),
+                   "scores").withColumn("row", F.monotonically_increasing_id())
     rare = (
         scored.select("row", F.explode("rare").alias("key")).join(words.select("key", "n"), "key",
                                                                   "left")
@@ -166,12 +66,12 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
             F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("rare_base"),
             F.count("n").alias("n_rare"))
     )
-    size = float(np.log10(n_words + SMOOTHING * (n_kinds + 1)))
+    norm = math.log10(n_words + SMOOTHING * (n_kinds + 1))
     return scored.join(rare, "row", "left").select(
         F.col("key").alias(key), "held_out", "n_tokens",
         (F.col("n_common") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
         F.lit(int(n_words)).cast("long").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - size * F.col("n_tokens")
+        (F.col("base") + F.coalesce("rare_base", F.lit(0.0)) - norm * F.col("n_tokens")
          ).alias("base_score"),
-        (-F.col("bits") * float(np.log10(2))).alias("score"),
+        (-F.col("bits") * math.log10(2)).alias("score"),
         (F.col("bits") / F.col("bytes")).alias("bits_per_byte"))

@@ -7,21 +7,35 @@ import random
 import zlib
 from collections import Counter
 
-import numpy as np
-
-from pixelstats.llm.context_mixing import Code, count_bits, log_odds, total_bits
+from pixelstats.llm.context_mixing import Code, context_mixing
 from pixelstats.llm.lm_scoring import score_documents
 
 
-def test_probabilities_of_all_continuations_sum_to_one():
-    text = b"to be or not to be " * 20
-    code = Code.fit(np.bincount(np.frombuffer(text, np.uint8), minlength=256))
-    counts = np.zeros((3, 1 << 12, 2), np.uint32)
-    count_bits([text], code, 12, counts)
-    tables = log_odds(counts)
-    options = [b"to b" + bytes([b]) for b in range(256)]
-    start = total_bits([b"to b"], code, tables)[0]
-    assert math.isclose(sum(2 ** (start - total_bits(options, code, tables))), 1, rel_tol=1e-4)
+def _trained(spark, texts, bits):
+    mixing = context_mixing(spark)
+    letters = Counter("".join(texts).encode())
+    code = Code.fit([letters[b] for b in range(256)])
+    rows = spark.createDataFrame([(t.encode(),) for t in texts], "text binary")
+    return mixing, mixing.train(rows._jdf, 1, bits, code.lengths, code.nodes, code.bits)
+
+
+def test_probabilities_of_all_continuations_sum_to_one(spark):
+    """Every text of one more letter, or with the end after ``to b``, follows ``to b``."""
+    mixing, model = _trained(spark, ["to be or not to be " * 20], 12)
+
+    def chance(last: bytes) -> float:
+        return 2 ** -mixing.bits(model, [last])[0]
+
+    # a text of one letter is that letter, a space and a line end: nothing else can be as likely
+    letters = [bytes([b]) for b in range(256) if not (9 <= b <= 13 or b == 32 or 65 <= b <= 90)]
+    assert 0 < sum(map(chance, letters)) + chance(b"") <= 1 + 1e-9
+    assert chance(b"to be") > 100 * chance(b"ot eb")
+
+
+def test_learns_within_a_text(spark):
+    mixing, model = _trained(spark, ["to be or not to be"], 12)
+    once, often = mixing.bits(model, [b"zyxwv quark", b"zyxwv quark " * 50])
+    assert often < 10 * once
 
 
 def test_scores(spark):
@@ -33,7 +47,7 @@ def test_scores(spark):
     rows += [(400, None), (401, ""), (402, "unseen ÄÖ words"), (None, "ka lo"), (7, rows[7][1])]
     docs = spark.createDataFrame([(i, t, 1, "x") for i, t in rows],
                                  "doc_id long, text string, score int, held_out string")
-    out = score_documents(docs, bits=16).collect()
+    out = score_documents(docs, max_bits=16).collect()
     plain = {k: [*(t or "").encode().lower().split(), b"\n"] for k, t in rows}
     held = {k: zlib.crc32(str("" if k is None else k).encode()) % 10 == 0 for k in plain}
     counts = Counter(w for k, _ in rows if not held[k] for w in plain[k])
@@ -49,4 +63,4 @@ def test_scores(spark):
     new = [r for r in out if r.held_out and r.n_tokens > 5]
     letters = sum(len(b" ".join(plain[r.doc_id])) for r in new)
     assert -sum(r.score for r in new) / math.log10(2) / letters < 2.5
-    assert score_documents(docs.limit(0), bits=10).collect() == []
+    assert score_documents(docs.limit(0), max_bits=12).collect() == []
