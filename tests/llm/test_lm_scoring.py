@@ -20,16 +20,9 @@ def _trained(spark, texts, bits):
 
 
 def test_probabilities_of_all_continuations_sum_to_one(spark):
-    """Every text of one more letter, or with the end after ``to b``, follows ``to b``."""
     mixing, model = _trained(spark, ["to be or not to be " * 20], 12)
-
-    def chance(last: bytes) -> float:
-        return 2 ** -mixing.bits(model, [last])[0]
-
-    # a text of one letter is that letter, a space and a line end: nothing else can be as likely
-    letters = [bytes([b]) for b in range(256) if not (9 <= b <= 13 or b == 32 or 65 <= b <= 90)]
-    assert 0 < sum(map(chance, letters)) + chance(b"") <= 1 + 1e-9
-    assert chance(b"to be") > 100 * chance(b"ot eb")
+    start, *options = mixing.bits(model, [b"to b", *(b"to b" + bytes([b]) for b in range(256))])
+    assert math.isclose(sum(2 ** (start - bits) for bits in options), 1, rel_tol=1e-9)
 
 
 def test_learns_within_a_text(spark):
