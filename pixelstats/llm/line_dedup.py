@@ -15,7 +15,7 @@ def drop_boilerplate(pages: DataFrame, text: str = "text", host: str = "source",
 
     For each host, the pages that contain a line are divided by all pages of the host; a line is
     boilerplate when that ratio exceeds ``max_share`` and it is on more than ``min_pages`` pages.
-    Lines are compared in lower case with single spaces; copies of a page count once.
+    Lines are compared in lower case without white space at their ends; copies of a page count once.
 
     Pages without a host form one host of their own. A null text stays null, a text of nothing but
     boilerplate becomes empty, blank lines stay, repeated rows are all kept, and an empty table
