@@ -235,8 +235,11 @@ def collection_colour_trend(spark: SparkSession, tables_dir: str, k: int = 10) -
 def match_palettes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The pictures that come closest to each colour mix that an image specification asks for."""
     mixes = stage(palettes.wanted_mixes(read_table(spark, tables_dir, IMAGE_SPECS)), "mixes")
-    shares = image_shares(stage(histogram(spark, tables_dir), "histogram"))
-    return palettes.matching_images(mixes, shares, k)
+    pixels = F.col("width").cast("bigint") * F.col("height")
+    images = counted_images(corpus(spark, tables_dir).select("image_path", "content")).where(
+        F.col("reason").isNull()).select(
+        "image_path", "colours", F.transform("pixels", lambda n: n / pixels).alias("shares"))
+    return palettes.matching_vectors(mixes, stage(images, "shares"), k)
 
 
 def pack_files(

@@ -5,11 +5,14 @@ from __future__ import annotations
 import hashlib
 import math
 import os
+import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
 
 from pixelstats.operators.archives import write_archives
+from pixelstats.operators import palettes
 from pixelstats.operators.palettes import matching_images, wanted_mixes
 from pixelstats.operators.reliability import accuracies, most_probable_labels
 from pixelstats.plans import label_jobs as L
@@ -142,3 +145,36 @@ def test_archives_of_the_store(spark, data_root, scratch):
         f"{root}/image_files.parquet").select("path", "content").collect()}
     rows = P.pack_files(spark, root, scratch, archive_bytes=50_000).collect()
     _check_archives(rows, files, f"{scratch}/archives", 50_000)
+
+
+def test_palette_matches_do_not_depend_on_the_groups(spark, monkeypatch):
+    """Made-up mixes, some with colours that compete for the same ones, and images that tie."""
+    rng = random.Random(5)
+
+    def colour(step=1):
+        return sum(rng.randrange(0, 16, step) << s for s in (20, 12, 4))
+
+    mixes = {i: sorted({colour(5 if i % 2 else 2) for _ in range(3)}) for i in range(40)}
+    mixes |= {100 + i: [x << 20, (x << 20) + (2 << 12)] for i, x in enumerate(range(0, 16, 3))}
+    rows = [(i, [(c, round(1 / len(m), 12)) for c in m]) for i, m in mixes.items()]
+    specs = spark.createDataFrame(rows, "image_id long, mix array<struct<colour:int,share:double>>")
+    looks = [{colour(): 0.125 for _ in range(8)} for _ in range(90)]
+    images = {f"/{i:03}": looks[i % 90] for i in range(120)}
+    shares = spark.createDataFrame([(p, c, s) for p, look in images.items()
+                                    for c, s in look.items()],
+                                   "image_path string, colour int, share double")
+    monkeypatch.setattr(palettes, "MIXES_PER_GROUP", 7)
+    monkeypatch.setattr(palettes, "IMAGES_PER_GROUP", 11)
+    got = {(r.image_id, r.rank, r.image_path, round(r.similarity, 9))
+           for r in matching_images(specs, shares, 3).collect()}
+    want = {i: [(f"#{c:06x}", 1 / len(m)) for c in m] for i, m in mixes.items()}
+    want = _matches(want, images, 3)
+    assert {x[:3] for x in got} == {x[:3] for x in want}
+    assert sorted(x[3] for x in got) == pytest.approx(sorted(x[3] for x in want), abs=2e-9)
+    monkeypatch.setattr(palettes, "BLOCK_IMAGES", 13)
+    frame = pd.DataFrame({"image_path": list(images), "colours": [[*x] for x in images.values()],
+                          "shares": [[*x.values()] for x in images.values()]})
+    wanted = pd.DataFrame({"key": list(mixes), "wanted": list(mixes.values()),
+                           "limits": [[1 / len(m)] * len(m) for m in mixes.values()]})
+    best = palettes.best_of_group(frame, wanted, 3)
+    assert set(zip(best["key"], best["image_path"])) == {(i, p) for i, _, p, _ in want}
