@@ -2,12 +2,13 @@
 
 Corpus palettes iterate Lloyd steps as Spark jobs over the aggregated colour counts (one row per
 colour), collecting only the k centres between steps. Per-image palettes run the same steps in
-NumPy, one image per pandas group: each image's exact colours are what one task already holds
-after decoding it.
+NumPy, in the task that has decoded the image and thus holds all its exact colours.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -61,50 +62,61 @@ def weighted_kmeans(points: DataFrame, initial: list[tuple[float, float, float]]
     return centres, _assign(points, centres)
 
 
+def _nearest(channels: list[np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """Index of the nearest centre of each point, ties to the lower index."""
+    best = np.zeros(len(channels[0]), np.intp)
+    for i, centre in enumerate(centres):
+        r, g, b = ((x - c) ** 2 for x, c in zip(channels, centre))
+        distance = r + g + b
+        if i:
+            closer = distance < least
+            best[closer] = i
+            least = np.minimum(least, distance)
+        else:
+            least = distance
+    return best
+
+
 def kmeans_numpy(rgb: np.ndarray, weight: np.ndarray, initial: np.ndarray):
-    """The same steps in NumPy; returns centres (k, 3) and assigned weight per centre."""
-    centres = initial.astype(np.float64).copy()
+    """The same steps in NumPy; returns centres (k, 3) and assigned weight per centre.
+
+    Channels and weights are whole numbers, so sums are exact in any order.
+    """
+    centres, k = initial.astype(np.float64).copy(), len(initial)
+    channels = [np.ascontiguousarray(rgb[:, c], np.float64) for c in range(3)]
+    weighted = [c * weight for c in channels]
     assign = None
     for _ in range(MAX_STEPS):
-        d = ((rgb[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-        new_assign = d.argmin(axis=1)
+        new_assign = _nearest(channels, centres)
         if assign is not None and np.array_equal(new_assign, assign):
             break
         assign = new_assign
-        for i in range(len(centres)):
-            m = assign == i
-            w = weight[m].sum()
-            if w > 0:
-                centres[i] = (rgb[m] * weight[m, None]).sum(axis=0) / w
-    d = ((rgb[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-    assign = d.argmin(axis=1)
-    assigned = np.array([weight[assign == i].sum() for i in range(len(centres))])
-    return centres, assigned
-
-
-def image_palette(k: int):
-    """applyInPandas function: one image's exact colours -> its non-empty k-means centres."""
-
-    def per_image(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["pixel_count", "colour"], ascending=[False, True])
-        colour = pdf["colour"].to_numpy(np.int64)
-        rgb = np.stack([(colour >> 16) & 255, (colour >> 8) & 255, colour & 255], axis=1).astype(
-            np.float64
-        )
-        weight = pdf["pixel_count"].to_numpy(np.float64)
-        centres, assigned = kmeans_numpy(rgb, weight, rgb[:k])
-        total = float(pdf["image_pixels"].iloc[0])
-        keep = assigned > 0
-        idx = np.flatnonzero(keep)
-        return pd.DataFrame(
-            {
-                "image_path": pdf["image_path"].iloc[0],
-                "centre": idx.astype(np.int32),
-                "r": centres[idx, 0],
-                "g": centres[idx, 1],
-                "b": centres[idx, 2],
-                "share": assigned[idx] / total,
-            }
-        )
-
-    return per_image
+        total = np.bincount(assign, weight, k)
+        used = total > 0
+        for c, w in enumerate(weighted):
+            centres[used, c] = np.bincount(assign, w, k)[used] / total[used]
+    assign = _nearest(channels, centres)
+    return centres, np.bincount(assign, weight, k)
+
+
+def image_palettes(k: int):
+    """mapInPandas function: images with their exact colours -> their non-empty k-means centres.
+
+    Images have image_path and the arrays ``colours`` (packed, ascending) and ``pixels``.
+    """
+
+    def per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, colours, pixels in zip(batch["image_path"], batch["colours"],
+                                             batch["pixels"]):
+                colour, weight = np.asarray(colours, np.int64), np.asarray(pixels, np.float64)
+                rgb = np.stack([colour >> 16 & 255, colour >> 8 & 255, colour & 255], axis=1)
+                first = np.argsort(-weight, kind="stable")[:k]
+                centres, assigned = kmeans_numpy(rgb, weight, rgb[first])
+                idx = np.flatnonzero(assigned > 0)
+                yield pd.DataFrame({
+                    "image_path": path, "centre": idx.astype(np.int32), "r": centres[idx, 0],
+                    "g": centres[idx, 1], "b": centres[idx, 2],
+                    "share": assigned[idx] / weight.sum()})
+
+    return per_batch

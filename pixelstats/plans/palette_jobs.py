@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pixelstats.functions.colour import blue, green, hex_colour, red
 from pixelstats.operators import coverage as cov
 from pixelstats.operators import kmeans
-from pixelstats.plans.image_jobs import histogram
+from pixelstats.operators.histogram import counted_images
+from pixelstats.plans.image_jobs import corpus, histogram
 
 
 def corpus_palette_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
@@ -59,10 +60,9 @@ def corpus_palette_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> D
 
 def image_palette_kmeans(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Each image's own k-colour palette by k-means over its exact colours."""
-    h = histogram(spark, tables_dir, quantise=False).where(F.col("colour").isNotNull())
-    return h.select("image_path", "colour", "pixel_count", "image_pixels").groupBy(
-        "image_path"
-    ).applyInPandas(
-        kmeans.image_palette(k),
+    images = counted_images(corpus(spark, tables_dir).select("image_path", "content"),
+                            quantise=False).where(F.col("reason").isNull())
+    return images.select("image_path", "colours", "pixels").mapInPandas(
+        kmeans.image_palettes(k),
         "image_path string, centre int, r double, g double, b double, share double",
     )

@@ -93,6 +93,11 @@ def test_corpus_palette_matches_numpy(spark, sf001):
     assert math.isclose(sum(r.share for r in got), 1.0, abs_tol=1e-9)
 
 
+def test_image_palettes_are_found_where_images_are_decoded(spark, sf001):
+    palettes = P.image_palette_kmeans(spark, sf001)
+    assert "hashpartitioning" not in palettes._jdf.queryExecution().executedPlan().toString()
+
+
 def test_image_palettes_cover_each_image(spark, sf001):
     rows = P.image_palette_kmeans(spark, sf001).collect()
     per_image = {}
