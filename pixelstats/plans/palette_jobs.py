@@ -13,23 +13,30 @@ from pixelstats.operators.histogram import counted_images
 from pixelstats.plans.image_jobs import corpus, histogram
 
 
-def corpus_palette_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
-    """k representative colours of the whole corpus, each with the pixels it stands for.
+def weighted_points(counts: DataFrame) -> DataFrame:
+    """Colour counts as points in RGB space, in one partition.
 
-    Points are the quantised colours weighted by their pixels (at most 4,096 rows), started
-    from the k colours covering most of the corpus.
+    They are at most 4,096 quantised colours, so each Lloyd step is a single small task. They are
+    shuffled into it: a task that coalesces holds the memory of every partition's sums.
     """
-    counts = cov.colour_counts(histogram(spark, tables_dir))
-    points = counts.select(
+    return counts.select(
         red("colour").cast("double").alias("r"),
         green("colour").cast("double").alias("g"),
         blue("colour").cast("double").alias("b"),
         F.col("total_pixel_count").cast("double").alias("weight"),
         hex_colour("colour").alias("hex_colour"),
         "total_pixel_count",
-    )
-    # At most 4,096 aggregated colours: one partition keeps each Lloyd step a single small task.
-    points = points.coalesce(1).persist(StorageLevel.MEMORY_AND_DISK)
+    ).repartition(1)
+
+
+def corpus_palette_kmeans(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
+    """k representative colours of the whole corpus, each with the pixels it stands for.
+
+    Points are the quantised colours weighted by their pixels (at most 4,096 rows), started
+    from the k colours covering most of the corpus.
+    """
+    points = weighted_points(cov.colour_counts(histogram(spark, tables_dir))).persist(
+        StorageLevel.MEMORY_AND_DISK)
     try:
         top = (
             points.orderBy(F.col("total_pixel_count").desc(), F.col("hex_colour"))

@@ -93,6 +93,15 @@ def test_corpus_palette_matches_numpy(spark, sf001):
     assert math.isclose(sum(r.share for r in got), 1.0, abs_tol=1e-9)
 
 
+def test_points_are_shuffled_into_one_partition(spark):
+    counts = spark.range(100).groupBy((F.col("id") % 7).cast("int").alias("colour")).agg(
+        F.sum("id").alias("total_pixel_count"))
+    points = P.weighted_points(counts)
+    assert points.rdd.getNumPartitions() == 1 and points.count() == 7
+    plan = points._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" in plan and "Coalesce 1" not in plan
+
+
 def test_image_palettes_are_found_where_images_are_decoded(spark, sf001):
     palettes = P.image_palette_kmeans(spark, sf001)
     assert "hashpartitioning" not in palettes._jdf.queryExecution().executedPlan().toString()
