@@ -71,6 +71,31 @@ def test_held_out_accuracy(spark):
     assert np.mean([r.toxic == (r.document.toxic == 1) for r in got]) > 0.97
 
 
+def test_every_label_counts(spark):
+    """Made-up insults of a second kind are so few that any sample would miss most of them."""
+    rows = _texts(1200, 9)
+    rare = [(2000 + i, f"{text} Quorbex{'abcde'[i % 5]} quorbex", lang, "s", 1)
+            for i, (_, text, lang, _, toxic) in enumerate(rows[1:160]) if not toxic]
+    docs = spark.createDataFrame(rows + rare, SCHEMA)
+    judge = train_toxicity(docs, docs.select("doc_id", "toxic"), texts_per_task=250, min_labels=5)
+    fresh = [t for _, t, _, _, toxic in _texts(200, 10) if not toxic]
+    scores = judge.model.scores(fresh + [t + " quorbexa quorbex" for t in fresh])
+    assert np.mean(scores[:len(fresh)] < 0.3) > 0.95 and np.mean(scores[len(fresh):] >= 0.3) > 0.95
+
+
+def test_trained_parameters_survive_the_exchange():
+    rng = np.random.default_rng(2)
+    rows, starts = encoded(["a b c", "d e f", "a d"])
+    one, other = ToxicModel(seed=1), ToxicModel(seed=1)
+    state, copy = (m.start(np.ones(len(m.embedding), bool)) for m in (one, other))
+    one.learn(rows, starts, np.array([True, False, True]), state, passes=3)
+    numbers, values = one.changes(state)
+    order = rng.permutation(len(numbers))
+    other.take(numbers[order], values[order], copy)
+    assert (one.scores(["a b", "d"]) == other.scores(["a b", "d"])).all()
+    assert all((state[k] == copy[k]).all() for k in state)
+
+
 def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame(_texts(4, 1), SCHEMA)
     judge = train_toxicity(docs, docs.limit(0))
