@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import os
 
 import numpy as np
@@ -181,3 +182,20 @@ def test_outliers_rank_each_collection(spark, sf001):
         keys = [(-r.distance, r.path) for r in group]
         assert keys == sorted(keys)
         assert all(0 <= r.distance <= 2 for r in group)
+
+
+@pytest.mark.parametrize("exact", [True])
+def test_pairs_far_apart_are_not_formed_and_copies_are_paired(spark, exact):
+    rng = random.Random(2)
+    rows, want = [], set()
+    for i in range(40):  # pictures 0.3 apart, all in neighbouring cells, with three copies each
+        extra = set(rng.sample(range(64), 32))
+        rows += [(f"p{i}-{copy}", (k >> 4) << 22 | (k >> 2 & 3) << 14 | (k & 3) << 6,
+                  (130 if k in extra else 70) / 6400, 130 if k in extra else 70, 6400)
+                 for k in range(64) for copy in range(3)]
+        want |= {(f"p{i}-{a}", f"p{i}-{b}", 0.0) for a, b in ((0, 1), (0, 2), (1, 2))}
+    vectors = spark.createDataFrame(rows, "image_path string, colour int, share double, "
+                                          "pixel_count long, image_pixels long")
+    assert {tuple(r) for r in S.near_duplicates_and_copies(vectors, 0.1, exact).collect()} == want
+    find = S.grid_candidates if exact else S.lsh_candidates
+    assert find(S.coarse_vectors(vectors), 0.1).count() == len(want)
