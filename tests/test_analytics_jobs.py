@@ -184,7 +184,7 @@ def test_outliers_rank_each_collection(spark, sf001):
         assert all(0 <= r.distance <= 2 for r in group)
 
 
-@pytest.mark.parametrize("exact", [True])
+@pytest.mark.parametrize("exact", [True, False])
 def test_pairs_far_apart_are_not_formed_and_copies_are_paired(spark, exact):
     rng = random.Random(2)
     rows, want = [], set()
