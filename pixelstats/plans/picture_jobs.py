@@ -32,7 +32,7 @@ from pixelstats.operators.histogram import (
 from pixelstats.operators.synth import encoded, write_files
 from pixelstats.plans import analyse
 from pixelstats.plans.image_jobs import corpus, histogram, image_files
-from pixelstats.plans.similarity_jobs import image_shares, near_duplicates
+from pixelstats.plans.similarity_jobs import image_shares, looks, near_duplicates
 from pixelstats.session import new_scratch_folder, prepare, stage
 from pixelstats.sources.corpus import DEFAULT_FILE_PATTERN, rebalance_images, scan_image_folder
 from pixelstats.sources.tables import IMAGE_SPECS, read_table
@@ -88,10 +88,7 @@ def distinct_pictures(histogram: DataFrame, threshold: float = 0.1) -> DataFrame
     Returns image_path, kept_path, files and kept for every readable image of a stored histogram.
     """
     colours = histogram.where(F.col("colour").isNotNull())
-    entries = F.array_sort(F.collect_list(F.struct("colour", "pixel_count")))
-    images = stage(colours.groupBy("image_path").agg(
-        F.max("image_pixels").alias("pixels"),
-        F.sha2(F.to_json(entries), 256).alias("look")), "looks")
+    images = stage(looks(colours), "looks")
     shown = images.groupBy("look").agg(F.min("image_path").alias("first"))
     first = shown.select(F.col("first").alias("image_path"))
     pairs = near_duplicates(image_shares(colours.join(first, "image_path", "left_semi")), threshold)
