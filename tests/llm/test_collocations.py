@@ -8,7 +8,14 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from pixelstats.llm.collocations import _distinct, collocations, phrase_counts
+from pixelstats.llm.collocations import (
+    _CHUNK,
+    _count_chunk,
+    _distinct,
+    _numbered,
+    collocations,
+    phrase_counts,
+)
 
 
 def _plain_counts(rows):
@@ -84,3 +91,20 @@ def test_phrases_of_many_different_words():
         phrases, n = _distinct(words, starts, length)
         want = Counter(tuple(words[i:i + length].tolist()) for i in starts)
         assert dict(zip(map(tuple, phrases.tolist()), n.tolist())) == want
+
+
+def test_scans_need_no_texts(spark):
+    """Texts are cut into words once; a scan counts from the numbered words alone."""
+    texts = [("en", "One two, one"), ("fr", "one two\tone"), ("en", "")]
+    docs = spark.createDataFrame(texts, "lang string, text string").coalesce(1)
+    chunks = docs.mapInArrow(lambda b: _numbered(b, 2), f"{_CHUNK}, shard int").collect()
+    assert [c.shard for c in chunks] == [0]
+    everything = [np.full(1, ~np.uint64(0))]  # a field that lists every phrase
+    found = [r for b in _count_chunk(chunks[0].asDict(), 1, 2, 3, everything)
+             for r in b.to_pylist()]
+    totals, counts = _plain_counts(texts)
+    want = {(lang, " ".join(p)): (n, 0 if len(p) == 1 else 1)
+            for lang, f in counts.items() for p, n in f.items() if len(p) < 4}
+    want |= {(lang, ""): (n, 0) for lang, n in totals.items()}
+    assert {(r["lang"], r["phrase"]): (r["n"], r["start"]) for r in found} == want
+    assert len(found) == len(want)
